@@ -32,28 +32,29 @@ def seeded_hash(seed: int, salt: str, *parts: Column) -> Column:
 
 
 def exact_positions(df: DataFrame, hash_col: str, tie_breakers: Sequence[Column] = (),
-                    out: str = "pos", digits: int = 3) -> DataFrame:
+                    out: str = "pos", digits: int = 3, within: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the order
-    ``(hash_col, *tie_breakers)``.
+    ``(hash_col, *tie_breakers)``, counted separately for each value of the
+    ``within`` columns (for example per class).
 
-    ``digits`` hex digits give ``16**digits`` buckets; the offset table is
-    that small, so broadcasting it is safe at any data size.
+    ``digits`` hex digits give ``16**digits`` buckets per ``within`` value.
+    Without ``within`` the offset table has at most ``16**digits`` rows, so
+    broadcasting it is safe at any data size; with it, the optimizer decides.
     """
     if not 1 <= digits <= 5:
         raise ValueError("digits must be between 1 and 5")
+    keys = list(within)
     bucket = F.substring(F.col(hash_col), 1, digits)
     tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(F.col(hash_col), *tie_breakers)
+    counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    if not keys:
+        offsets = F.broadcast(offsets)
+    order = Window.partitionBy(*keys, "_bucket").orderBy(F.col(hash_col), *tie_breakers)
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out, (F.col("_offset") + F.row_number().over(within) - F.lit(1)).cast("bigint"))
+        tagged.join(offsets, [*keys, "_bucket"])
+        .withColumn(out, (F.col("_offset") + F.row_number().over(order) - F.lit(1)).cast("bigint"))
         .drop("_bucket", "_offset")
     )
 

@@ -78,6 +78,6 @@ def format_g(x: Column, digits: int = 6) -> Column:
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(x == F.lit(0.0), F.when(F.lit(1.0) / x < 0, F.lit("-0")).otherwise(F.lit("0")))
+        .when(x == F.lit(0.0), F.when(x.cast("string").startswith("-"), F.lit("-0")).otherwise(F.lit("0")))
         .otherwise(body)
     )

@@ -1,0 +1,336 @@
+"""The feed-forward network regressor, trained data-parallel on Spark.
+
+Each block is dense, batch normalisation, ReLU and dropout; the single
+output passes through ReLU, so predictions are never negative.  Weights
+start He-uniform.  Training minimises squared error with SGD (momentum 0.9)
+or Adam.
+
+One epoch is one Spark job: the current state (weights, normalisation
+statistics, optimiser buffers) is broadcast, every partition runs mini-batch
+updates over its own rows in ``mapInPandas``, and the partition states are
+averaged weighted by row count (parameter averaging, Zinkevich et al.,
+"Parallelized Stochastic Gradient Descent", NIPS 2010).  The averaging is a
+grouped sum over fixed-size chunks of the state, so no task and not the
+driver ever receives more than one model's worth of numbers per chunk.
+Validation error is an aggregate over a distributed prediction pass.
+Early stopping (patience on val_loss), reduce-on-plateau and the cyclical
+rate decide the next epoch's rate on the driver from those aggregates.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pairlab.functions.schedules import BASE_LR, GAMMA, MAX_LR, STEP_SIZE
+
+# Hidden widths of the default network.
+DEFAULT_LAYERS = (1000, 1000, 500, 250, 125, 60, 30)
+START_RATES = {"sgd": 1e-4, "adam": 1e-3}
+BN_EPS = 1e-3
+BN_MOMENTUM = 0.99
+CHUNK = 1 << 16
+
+
+@dataclass(frozen=True)
+class NetConfig:
+    n_inputs: int
+    layers: Sequence[int] = DEFAULT_LAYERS
+    dropout: float = 0.2
+    opt: str = "sgd"
+    clr_mode: str | None = None
+    epochs: int = 200
+    batch_size: int = 32
+    patience: int = 60
+    plateau_patience: int = 20
+    plateau_factor: float = 0.75
+    min_delta: float = 1e-4
+    cooldown: int = 3
+    min_lr: float = 1e-9
+    seed: int = 0
+
+
+@dataclass
+class Layout:
+    """Names and shapes of the parts of the flat state vector."""
+    parts: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
+
+    def size(self) -> int:
+        return sum(int(np.prod(s)) for _, s in self.parts)
+
+    def unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        out, i = {}, 0
+        for name, shape in self.parts:
+            n = int(np.prod(shape))
+            out[name] = flat[i:i + n].reshape(shape)
+            i += n
+        return out
+
+    def pack(self, state: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([np.asarray(state[name], dtype=np.float64).ravel() for name, _ in self.parts])
+
+
+def layout(cfg: NetConfig) -> Layout:
+    widths = [cfg.n_inputs, *cfg.layers, 1]
+    lay = Layout()
+    for i in range(len(widths) - 1):
+        lay.parts += [(f"W{i}", (widths[i], widths[i + 1])), (f"b{i}", (widths[i + 1],))]
+        if i < len(cfg.layers):
+            w = widths[i + 1]
+            lay.parts += [(f"g{i}", (w,)), (f"be{i}", (w,)), (f"rm{i}", (w,)), (f"rv{i}", (w,))]
+    trainable = [(n, s) for n, s in lay.parts if n[0] in "Wbg" or n.startswith("be")]
+    for n, s in trainable:
+        lay.parts += [(f"m_{n}", s), (f"v_{n}", s)]
+    lay.parts.append(("t", (1,)))
+    return lay
+
+
+def trainable_names(lay: Layout) -> list[str]:
+    return [n for n, _ in lay.parts if not n.startswith(("m_", "v_", "rm", "rv")) and n != "t"]
+
+
+def init_state(cfg: NetConfig) -> np.ndarray:
+    """He-uniform weights, zero biases, unit normalisation scales."""
+    rng = np.random.default_rng(cfg.seed)
+    lay = layout(cfg)
+    state = {}
+    for name, shape in lay.parts:
+        if name.startswith("W"):
+            limit = math.sqrt(6.0 / shape[0])
+            state[name] = rng.uniform(-limit, limit, shape)
+        elif name.startswith(("g", "rv")):
+            state[name] = np.ones(shape)
+        else:
+            state[name] = np.zeros(shape)
+    return lay.pack(state)
+
+
+def forward(p: dict[str, np.ndarray], x: np.ndarray, n_hidden: int, train: bool, dropout: float,
+            rng: np.random.Generator | None):
+    """Predictions and, in training mode, the cache for the backward pass."""
+    a, cache = x, []
+    for i in range(n_hidden):
+        z = a @ p[f"W{i}"] + p[f"b{i}"]
+        if train:
+            mu, var = z.mean(0), z.var(0)
+        else:
+            mu, var = p[f"rm{i}"], p[f"rv{i}"]
+        inv = 1.0 / np.sqrt(var + BN_EPS)
+        zh = (z - mu) * inv
+        h = p[f"g{i}"] * zh + p[f"be{i}"]
+        r = np.maximum(h, 0.0)
+        mask = None
+        if train and dropout > 0:
+            mask = (rng.random(r.shape) >= dropout) / (1.0 - dropout)
+            r = r * mask
+        cache.append((a, zh, inv, h, mask, mu, var))
+        a = r
+    z = a @ p[f"W{n_hidden}"] + p[f"b{n_hidden}"]
+    cache.append((a, z))
+    return np.maximum(z[:, 0], 0.0), cache
+
+
+def backward(p: dict[str, np.ndarray], cache, y: np.ndarray, yhat: np.ndarray, n_hidden: int) -> dict:
+    """Gradients of mean squared error."""
+    g = {}
+    a, z = cache[-1]
+    dz = (2.0 / len(y)) * (yhat - y)[:, None] * (z > 0)
+    g[f"W{n_hidden}"], g[f"b{n_hidden}"] = a.T @ dz, dz.sum(0)
+    da = dz @ p[f"W{n_hidden}"].T
+    for i in range(n_hidden - 1, -1, -1):
+        a_in, zh, inv, h, mask, _, _ = cache[i]
+        if mask is not None:
+            da = da * mask
+        dh = da * (h > 0)
+        g[f"g{i}"], g[f"be{i}"] = (dh * zh).sum(0), dh.sum(0)
+        dzh = dh * p[f"g{i}"]
+        m = len(zh)
+        dz = inv / m * (m * dzh - dzh.sum(0) - zh * (dzh * zh).sum(0))
+        g[f"W{i}"], g[f"b{i}"] = a_in.T @ dz, dz.sum(0)
+        da = dz @ p[f"W{i}"].T
+    return g
+
+
+def cyclical_lr(i: float, mode: str) -> float:
+    """The cyclical rate after ``i`` batches (same rule as the column form)."""
+    c = math.floor(1 + i / (2 * STEP_SIZE))
+    x = abs(i / STEP_SIZE - 2 * c + 1)
+    s = {"trng1": 1.0, "trng2": 1.0 / 2 ** (c - 1), "exp": GAMMA ** i}[mode]
+    return BASE_LR + (MAX_LR - BASE_LR) * max(0.0, 1.0 - x) * s
+
+
+def _step(p, g, names, opt: str, lr: float, t: float) -> None:
+    for n in names:
+        if opt == "adam":
+            p[f"m_{n}"][...] = 0.9 * p[f"m_{n}"] + 0.1 * g[n]
+            p[f"v_{n}"][...] = 0.999 * p[f"v_{n}"] + 0.001 * g[n] ** 2
+            mh = p[f"m_{n}"] / (1 - 0.9 ** t)
+            vh = p[f"v_{n}"] / (1 - 0.999 ** t)
+            p[n][...] = p[n] - lr * mh / (np.sqrt(vh) + 1e-7)
+        else:
+            p[f"m_{n}"][...] = 0.9 * p[f"m_{n}"] - lr * g[n]
+            p[n][...] = p[n] + p[f"m_{n}"]
+
+
+def _features(pdf: pd.DataFrame) -> np.ndarray:
+    x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+    return np.nan_to_num(x, nan=0.0)
+
+
+def train_partitions(cfg: NetConfig, state_bc, lr: float, epoch: int):
+    """The per-partition epoch: local mini-batch updates from the broadcast
+    state; emits the row-weighted state in chunks, with row and loss sums."""
+    from pyspark import TaskContext
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        if pdf.empty:
+            return
+        lay = layout(cfg)
+        flat = np.array(state_bc.value, dtype=np.float64)
+        p = lay.unpack(flat)
+        names = trainable_names(lay)
+        part = TaskContext.get().partitionId() if TaskContext.get() else 0
+        rng = np.random.default_rng([cfg.seed, epoch, part])
+        x, y = _features(pdf), pdf["y"].to_numpy(np.float64)
+        order = rng.permutation(len(y))
+        n_hidden = len(cfg.layers)
+        sq = ab = 0.0
+        for s in range(0, len(y), cfg.batch_size):
+            idx = order[s:s + cfg.batch_size]
+            t = float(p["t"][0]) + 1.0
+            p["t"][0] = t
+            rate = cyclical_lr(t - 1, cfg.clr_mode) if cfg.clr_mode else lr
+            yhat, cache = forward(p, x[idx], n_hidden, True, cfg.dropout, rng)
+            for i in range(n_hidden):
+                mu, var = cache[i][5], cache[i][6]
+                p[f"rm{i}"][...] = BN_MOMENTUM * p[f"rm{i}"] + (1 - BN_MOMENTUM) * mu
+                p[f"rv{i}"][...] = BN_MOMENTUM * p[f"rv{i}"] + (1 - BN_MOMENTUM) * var
+            e = yhat - y[idx]
+            sq += float((e * e).sum())
+            ab += float(np.abs(e).sum())
+            _step(p, backward(p, cache, y[idx], yhat, n_hidden), names, cfg.opt, rate, t)
+        n = len(y)
+        weighted = lay.pack(p) * n
+        chunks = [weighted[i:i + CHUNK] for i in range(0, len(weighted), CHUNK)]
+        yield pd.DataFrame({
+            "chunk": np.arange(len(chunks), dtype=np.int32),
+            "n": np.full(len(chunks), n, dtype=np.int64),
+            "sq": [sq] + [0.0] * (len(chunks) - 1),
+            "ab": [ab] + [0.0] * (len(chunks) - 1),
+            "w": [c.tobytes() for c in chunks],
+        })
+
+    return run
+
+
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    total = np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf["w"]], axis=0)
+    return pd.DataFrame({"chunk": [int(pdf["chunk"].iloc[0])], "n": [int(pdf["n"].sum())],
+                         "sq": [float(pdf["sq"].sum())], "ab": [float(pdf["ab"].sum())], "w": [total.tobytes()]})
+
+
+def average_epoch(data: DataFrame, cfg: NetConfig, state: np.ndarray, lr: float, epoch: int):
+    """Run one data-parallel epoch; returns the averaged state and the
+    training loss and mean absolute error of the epoch."""
+    spark = data.sparkSession
+    bc = spark.sparkContext.broadcast(state)
+    schema = "chunk int, n long, sq double, ab double, w binary"
+    parts = data.mapInPandas(train_partitions(cfg, bc, lr, epoch), schema)
+    summed = parts.groupBy("chunk").applyInPandas(_sum_chunks, schema).collect()
+    bc.unpersist()
+    summed.sort(key=lambda r: r.chunk)
+    n = summed[0].n
+    flat = np.concatenate([np.frombuffer(r.w, dtype=np.float64) for r in summed]) / n
+    return flat, summed[0].sq / n, summed[0].ab / n
+
+
+def predict_frame(cfg: NetConfig, state_bc, keep: Sequence[str]):
+    """Inference-mode predictions for every row of each partition."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lay = layout(cfg)
+        p = lay.unpack(np.array(state_bc.value, dtype=np.float64))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            yhat, _ = forward(p, _features(pdf), len(cfg.layers), False, 0.0, None)
+            out = pdf[list(keep)].copy()
+            out["y_pred"] = yhat
+            yield out
+    return run
+
+
+def predict(data: DataFrame, cfg: NetConfig, state: np.ndarray, keep: Sequence[str] = ("row_id", "y")) -> DataFrame:
+    """``keep`` columns and ``y_pred`` for every row of ``data`` (which has ``x``)."""
+    spark = data.sparkSession
+    bc = spark.sparkContext.broadcast(state)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data.schema if f.name in keep)
+    return data.mapInPandas(predict_frame(cfg, bc, keep), f"{schema}, y_pred double")
+
+
+def _val_errors(val: DataFrame, cfg: NetConfig, state: np.ndarray) -> tuple[float | None, float | None]:
+    e = F.col("y_pred") - F.col("y")
+    r = predict(val, cfg, state, keep=("y",)).agg(F.avg(e * e), F.avg(F.abs(e))).first()
+    return r[0], r[1]
+
+
+def fit_dense(train: DataFrame, val: DataFrame, cfg: NetConfig, model_dir: str | None = None,
+              run_id: str = "run", fold: int = 0) -> tuple[np.ndarray, DataFrame]:
+    """Train on ``train`` (columns ``x`` array<float>, ``y`` double), watching
+    ``val``.  Returns the final state and the per-epoch history
+    ``(run_id, fold, epoch, loss, mean_absolute_error, val_loss,
+    val_mean_absolute_error, lr)``.  With ``model_dir``, each epoch's state is
+    written below it as Parquet rows ``(run_id, fold, epoch, chunk, w)``."""
+    spark = train.sparkSession
+    state = init_state(cfg)
+    lr = START_RATES[cfg.opt]
+    best, wait, pwait, cool, pbest = math.inf, 0, 0, 0, math.inf
+    history = []
+    for epoch in range(1, cfg.epochs + 1):
+        state, loss, mae = average_epoch(train, cfg, state, lr, epoch)
+        vloss, vmae = _val_errors(val, cfg, state)
+        steps = float(layout(cfg).unpack(state)["t"][0])
+        used = cyclical_lr(steps, cfg.clr_mode) if cfg.clr_mode else lr
+        history.append((run_id, fold, epoch, loss, mae, vloss, vmae, used))
+        if model_dir:
+            save_state(spark, state, f"{model_dir}/fold{fold}-epoch{epoch}", run_id, fold, epoch)
+        v = vloss if vloss is not None and not math.isnan(vloss) else None
+        if v is not None and v < best:
+            best, wait = v, 0
+        else:
+            wait += 1
+        if wait >= cfg.patience:
+            break
+        if not cfg.clr_mode:
+            if cool > 0:
+                cool, pwait = cool - 1, 0
+            if v is not None and v < pbest - cfg.min_delta:
+                pbest, pwait = v, 0
+            elif cool == 0:
+                pwait += 1
+                if pwait >= cfg.plateau_patience:
+                    lr = max(lr * cfg.plateau_factor, cfg.min_lr) if lr > cfg.min_lr else lr
+                    cool, pwait = cfg.cooldown, 0
+    schema = ("run_id string, fold int, epoch int, loss double, mean_absolute_error double, val_loss double, "
+              "val_mean_absolute_error double, lr double")
+    return state, spark.createDataFrame(history, schema)
+
+
+def save_state(spark: SparkSession, state: np.ndarray, path: str, run_id: str, fold: int, epoch: int) -> None:
+    rows = [(run_id, fold, epoch, i // CHUNK, state[i:i + CHUNK].tobytes()) for i in range(0, len(state), CHUNK)]
+    spark.createDataFrame(rows, "run_id string, fold int, epoch int, chunk int, w binary").write.mode(
+        "overwrite").parquet(path)
+
+
+def load_state(rows: Sequence) -> np.ndarray:
+    """A state from its chunk rows (any order)."""
+    return np.concatenate([np.frombuffer(r.w, dtype=np.float64) for r in sorted(rows, key=lambda r: r.chunk)])

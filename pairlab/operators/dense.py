@@ -5,11 +5,14 @@ output passes through ReLU, so predictions are never negative.  Weights
 start He-uniform.  Training minimises squared error with SGD (momentum 0.9)
 or Adam.
 
-One epoch is one Spark job: the current state (weights, normalisation
+One averaging round is one Spark job: the current state (weights, normalisation
 statistics, optimiser buffers) is broadcast, every partition runs mini-batch
 updates over its own rows in ``mapInPandas``, and the partition states are
-averaged weighted by row count (parameter averaging, Zinkevich et al.,
-"Parallelized Stochastic Gradient Descent", NIPS 2010).  The averaging is a
+averaged weighted by row count every ``sync_every`` mini-batches (local
+SGD with frequent parameter averaging; Zinkevich et al., "Parallelized
+Stochastic Gradient Descent", NIPS 2010, and Stich, "Local SGD Converges
+Fast and Communicates Little", ICLR 2019).  Averaging only once per epoch
+lets the replicas drift apart and their average fails to learn.  The averaging is a
 grouped sum over fixed-size chunks of the state, so no task and not the
 driver ever receives more than one model's worth of numbers per chunk.
 Validation error is an aggregate over a distributed prediction pass.
@@ -21,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -54,6 +57,11 @@ class NetConfig:
     cooldown: int = 3
     min_lr: float = 1e-9
     seed: int = 0
+    # Mini-batches each partition runs between two averagings of the state.
+    sync_every: int = 4
+    # Fewest training rows per partition: smaller inputs train on fewer
+    # partitions, since each adds parallelism but costs sequential steps.
+    min_partition_rows: int = 50_000
 
 
 @dataclass
@@ -183,9 +191,12 @@ def _features(pdf: pd.DataFrame) -> np.ndarray:
     return np.nan_to_num(x, nan=0.0)
 
 
-def train_partitions(cfg: NetConfig, state_bc, lr: float, epoch: int):
-    """The per-partition epoch: local mini-batch updates from the broadcast
-    state; emits the row-weighted state in chunks, with row and loss sums."""
+def train_partitions(cfg: NetConfig, state_bc, lr: float, epoch: int, round_no: int):
+    """One averaging round of an epoch on each partition: from the broadcast
+    state, the partition's next ``sync_every`` mini-batches in its seeded
+    order for this epoch.  Emits the state weighted by the rows used, in
+    chunks, with the row count and loss sums; a partition that has no rows
+    left in this epoch emits nothing."""
     from pyspark import TaskContext
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,9 +214,13 @@ def train_partitions(cfg: NetConfig, state_bc, lr: float, epoch: int):
         rng = np.random.default_rng([cfg.seed, epoch, part])
         x, y = _features(pdf), pdf["y"].to_numpy(np.float64)
         order = rng.permutation(len(y))
+        span = cfg.batch_size * cfg.sync_every
+        order = order[round_no * span:(round_no + 1) * span]
+        if len(order) == 0:
+            return
         n_hidden = len(cfg.layers)
         sq = ab = 0.0
-        for s in range(0, len(y), cfg.batch_size):
+        for s in range(0, len(order), cfg.batch_size):
             idx = order[s:s + cfg.batch_size]
             t = float(p["t"][0]) + 1.0
             p["t"][0] = t
@@ -219,7 +234,7 @@ def train_partitions(cfg: NetConfig, state_bc, lr: float, epoch: int):
             sq += float((e * e).sum())
             ab += float(np.abs(e).sum())
             _step(p, backward(p, cache, y[idx], yhat, n_hidden), names, cfg.opt, rate, t)
-        n = len(y)
+        n = len(order)
         weighted = lay.pack(p) * n
         chunks = [weighted[i:i + CHUNK] for i in range(0, len(weighted), CHUNK)]
         yield pd.DataFrame({
@@ -239,19 +254,34 @@ def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
                          "sq": [float(pdf["sq"].sum())], "ab": [float(pdf["ab"].sum())], "w": [total.tobytes()]})
 
 
-def average_epoch(data: DataFrame, cfg: NetConfig, state: np.ndarray, lr: float, epoch: int):
-    """Run one data-parallel epoch; returns the averaged state and the
-    training loss and mean absolute error of the epoch."""
+def average_round(data: DataFrame, cfg: NetConfig, state: np.ndarray, lr: float, epoch: int, round_no: int):
+    """Run one averaging round; returns the averaged state, the rows used and
+    their squared and absolute error sums, or None when no rows were left."""
     spark = data.sparkSession
     bc = spark.sparkContext.broadcast(state)
     schema = "chunk int, n long, sq double, ab double, w binary"
-    parts = data.mapInPandas(train_partitions(cfg, bc, lr, epoch), schema)
+    parts = data.mapInPandas(train_partitions(cfg, bc, lr, epoch, round_no), schema)
     summed = parts.groupBy("chunk").applyInPandas(_sum_chunks, schema).collect()
     bc.unpersist()
+    if not summed:
+        return None
     summed.sort(key=lambda r: r.chunk)
     n = summed[0].n
     flat = np.concatenate([np.frombuffer(r.w, dtype=np.float64) for r in summed]) / n
-    return flat, summed[0].sq / n, summed[0].ab / n
+    return flat, n, summed[0].sq, summed[0].ab
+
+
+def average_epoch(data: DataFrame, cfg: NetConfig, state: np.ndarray, lr: float, epoch: int, rounds: int):
+    """Run one data-parallel epoch of ``rounds`` averaging rounds; returns
+    the averaged state and the training loss and mean absolute error."""
+    n = sq = ab = 0.0
+    for r in range(rounds):
+        out = average_round(data, cfg, state, lr, epoch, r)
+        if out is None:
+            break
+        state, n_r, sq_r, ab_r = out
+        n, sq, ab = n + n_r, sq + sq_r, ab + ab_r
+    return state, sq / n if n else None, ab / n if n else None
 
 
 def predict_frame(cfg: NetConfig, state_bc, keep: Sequence[str]):
@@ -291,12 +321,21 @@ def fit_dense(train: DataFrame, val: DataFrame, cfg: NetConfig, model_dir: str |
     val_mean_absolute_error, lr)``.  With ``model_dir``, each epoch's state is
     written below it as Parquet rows ``(run_id, fold, epoch, chunk, w)``."""
     spark = train.sparkSession
+    n_rows = train.count()
+    wanted = max(1, min(train.rdd.getNumPartitions(), math.ceil(n_rows / cfg.min_partition_rows)))
+    if wanted != train.rdd.getNumPartitions():
+        train = train.repartition(wanted)
+    if wanted == 1:
+        cfg = replace(cfg, sync_every=max(1, math.ceil(n_rows / cfg.batch_size)))
+    train = train.cache()
+    largest = train.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    rounds = max(1, math.ceil(largest / (cfg.batch_size * cfg.sync_every)))
     state = init_state(cfg)
     lr = START_RATES[cfg.opt]
     best, wait, pwait, cool, pbest = math.inf, 0, 0, 0, math.inf
     history = []
     for epoch in range(1, cfg.epochs + 1):
-        state, loss, mae = average_epoch(train, cfg, state, lr, epoch)
+        state, loss, mae = average_epoch(train, cfg, state, lr, epoch, rounds)
         vloss, vmae = _val_errors(val, cfg, state)
         steps = float(layout(cfg).unpack(state)["t"][0])
         used = cyclical_lr(steps, cfg.clr_mode) if cfg.clr_mode else lr

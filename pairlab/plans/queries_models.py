@@ -29,9 +29,9 @@ from pairlab.sources.tables import load_inputs
 TOP_N = 6
 N_TREES = 100
 # Epoch caps of the registered network queries (the network's own default is 200).
-DENSE_EPOCHS = 20
-BEST_EPOCHS = 10
-EXPERIMENT_EPOCHS = 8
+DENSE_EPOCHS = 10
+BEST_EPOCHS = 6
+EXPERIMENT_EPOCHS = 4
 
 
 def prepared(spark: SparkSession, root: str, scaler: str = "stnd") -> tuple[DataFrame, list[str], str]:

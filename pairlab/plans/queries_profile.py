@@ -14,6 +14,7 @@ from pairlab.operators import scaling as scl
 from pairlab.operators.features import descriptor_array, descriptor_cells, descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
 from pairlab.session import new_work_dir
+from pairlab.sources.writers import materialize
 from pairlab.sources.tables import load_inputs, read_table
 
 TOP_N = 6
@@ -126,7 +127,7 @@ def export_training_text(spark: SparkSession, root: str) -> DataFrame:
 
 def _fit(spark: SparkSession, root: str, kind: str) -> DataFrame:
     inputs = load_inputs(spark, root)
-    table = b.build_training_table(inputs, TOP_N, "auc")
+    table = materialize(b.build_training_table(inputs, TOP_N, "auc"), "training-table")
     names = feature_names(inputs.cell_rnaseq, inputs.drug_descriptors)
     sizes = [len(gene_columns(inputs.cell_rnaseq)), len(descriptor_columns(inputs.drug_descriptors))]
     return scl.fit_scaler(table, names, kind, sizes)

@@ -16,7 +16,7 @@ from pairlab.operators import splits as sp
 from pairlab.plans import build as b
 from pairlab.session import new_work_dir
 from pairlab.sources.tables import load_inputs
-from pairlab.sources.writers import read_wide_ids, write_split_plan, write_wide_ids
+from pairlab.sources.writers import materialize, read_wide_ids, write_split_plan, write_wide_ids
 
 TOP_N = 6
 K = 5
@@ -24,7 +24,9 @@ SEED = 0
 
 
 def _table(spark: SparkSession, root: str, response_type: str = "reg") -> DataFrame:
-    return b.build_training_table(load_inputs(spark, root), TOP_N, "auc", response_type=response_type)
+    """The training table, stored once: every split counts and ranks it more than once."""
+    return materialize(b.build_training_table(load_inputs(spark, root), TOP_N, "auc", response_type=response_type),
+                       "training-table")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:

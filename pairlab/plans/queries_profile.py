@@ -11,6 +11,7 @@ from pairlab.functions.numeric import format_g
 from pairlab.operators import cohort as co
 from pairlab.operators import profiling as pr
 from pairlab.operators import scaling as scl
+from pairlab.operators import splits as sp
 from pairlab.operators.features import descriptor_array, descriptor_cells, descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
 from pairlab.session import new_work_dir
@@ -18,6 +19,7 @@ from pairlab.sources.writers import materialize
 from pairlab.sources.tables import load_inputs, read_table
 
 TOP_N = 6
+FOLDS = 5
 
 
 def replicate_variability(spark: SparkSession, root: str) -> DataFrame:
@@ -162,3 +164,22 @@ def scale_training_table(spark: SparkSession, root: str) -> DataFrame:
     scl.apply_scaler(table, stats, keep=("row_id", "auc"), sizes=sizes).write.mode("errorifexists").parquet(
         f"{out}/table")
     return spark.read.parquet(f"{out}/table")
+
+
+def scaler_fit_on_train(spark: SparkSession, root: str) -> DataFrame:
+    """Standard-scaler statistics fitted on each fold's training rows only,
+    for the five-fold scheme of the split plan (test rows excluded), beside
+    the statistics fitted on every row of the training table.  The gap shows
+    how much a scaler fitted before splitting lets validation rows shape the
+    training input."""
+    inputs = load_inputs(spark, root)
+    table = materialize(b.build_training_table(inputs, TOP_N, "auc"), "training-table")
+    names = feature_names(inputs.cell_rnaseq, inputs.drug_descriptors)
+    sizes = [len(gene_columns(inputs.cell_rnaseq)), len(descriptor_columns(inputs.drug_descriptors))]
+    plan = sp.split_plan(table.select("row_id"), seed=0)
+    folds = plan.where((F.col("k") == FOLDS) & (F.col("role") == "vl")).select("row_id", "fold")
+    per_fold = scl.fit_scaler_per_fold(table, folds, names, FOLDS, "stnd", sizes)
+    whole = scl.fit_scaler(table, names, "stnd", sizes).select(
+        "position", F.col("center").alias("center_all"), F.col("scale").alias("scale_all"))
+    return per_fold.join(whole, "position").select(
+        F.lit(FOLDS).alias("k"), "fold", "feature", "position", "n", "center", "scale", "center_all", "scale_all")

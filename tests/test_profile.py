@@ -90,3 +90,65 @@ def test_format_g(spark):
              (1e-5, "1e-05"), (-2.5e10, "-2.5e+10"), (0.0, "0"), (None, None)]
     df = spark.createDataFrame([(v,) for v, _ in cases], "x double")
     assert [r[0] for r in df.select(format_g(F.col("x"))).collect()] == [t for _, t in cases]
+
+
+def _brute_per_fold(table, folds, names, k, kind, sizes):
+    """Each fold's statistics fitted directly on its training side."""
+    out = {}
+    for f in range(k):
+        train_ids = folds.where(F.col("fold") != f).select("row_id")
+        for r in scl.fit_scaler(table.join(train_ids, "row_id"), names, kind, sizes).collect():
+            out[(f, r.feature)] = (r.n, r.center, r.scale)
+    return out
+
+
+def _close(a, b):
+    return all((x is None and y is None) or (x is not None and y is not None and x == pytest.approx(y, rel=1e-9, abs=1e-12))
+               for x, y in zip(a, b))
+
+
+@pytest.mark.parametrize("kind", ["stnd", "minmax", "rbst"])
+def test_scaler_per_fold_matches_direct_fit(spark, kind):
+    # Odd rows: a missing feature array, nulls, a constant feature, a feature
+    # present in one fold only, a large offset, and a row without a fold.
+    rows = [
+        (0, [1.0, 5.0, None], [1e6 + 0.5]),
+        (1, [2.0, 5.0, None], [1e6 + 0.25]),
+        (2, [None, 5.0, 3.0], None),
+        (3, [10.0, 5.0, None], [1e6]),
+        (4, [4.0, 5.0, None], [1e6 + 1.0]),
+        (5, [-3.0, 5.0, None], [1e6 + 0.75]),
+        (6, [7.0, 5.0, None], [1e6 + 2.0]),
+        (7, [100.0, 5.0, 9.0], [-1.0]),
+    ]
+    table = spark.createDataFrame(rows, "row_id long, ge array<double>, dd array<double>")
+    folds = spark.createDataFrame([(0, 0), (1, 1), (2, 2), (3, 0), (4, 1), (5, 2), (6, 0)], "row_id long, fold int")
+    names = ["a", "b", "c", "d"]
+    got = {(r.fold, r.feature): (r.n, r.center, r.scale)
+           for r in scl.fit_scaler_per_fold(table, folds, names, 3, kind, sizes=[3, 1]).collect()}
+    want = _brute_per_fold(table, folds, names, 3, kind, [3, 1])
+    assert got.keys() == want.keys()
+    for key in want:
+        assert _close(got[key], want[key]), (key, got[key], want[key])
+
+
+def test_scaler_fit_on_train_query(spark, sf0001):
+    from pairlab.operators import splits as sp
+    from pairlab.operators.features import descriptor_columns, feature_names, gene_columns
+    from pairlab.plans import build as b
+    from pairlab.sources.tables import load_inputs
+
+    got = q.scaler_fit_on_train(spark, sf0001).collect()
+    inputs = load_inputs(spark, sf0001)
+    table = b.build_training_table(inputs, q.TOP_N, "auc").cache()
+    names = feature_names(inputs.cell_rnaseq, inputs.drug_descriptors)
+    sizes = [len(gene_columns(inputs.cell_rnaseq)), len(descriptor_columns(inputs.drug_descriptors))]
+    plan = sp.split_plan(table.select("row_id"), seed=0)
+    folds = plan.where((F.col("k") == q.FOLDS) & (F.col("role") == "vl")).select("row_id", "fold")
+    want = _brute_per_fold(table, folds, names, q.FOLDS, "stnd", sizes)
+    whole = {r.feature: (r.center, r.scale) for r in scl.fit_scaler(table, names, "stnd", sizes).collect()}
+    assert len(got) == q.FOLDS * len(names)
+    for r in got:
+        assert _close((r.n, r.center, r.scale), want[(r.fold, r.feature)]), r
+        assert _close((r.center_all, r.scale_all), whole[r.feature]), r
+    table.unpersist()

@@ -15,6 +15,7 @@ from pairlab.operators import splits as sp
 from pairlab.operators.features import descriptor_array, descriptor_cells, descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
 from pairlab.session import new_work_dir
+from pairlab.sources import text as txt
 from pairlab.sources.writers import materialize
 from pairlab.sources.tables import load_inputs, read_table
 
@@ -183,3 +184,46 @@ def scaler_fit_on_train(spark: SparkSession, root: str) -> DataFrame:
         "position", F.col("center").alias("center_all"), F.col("scale").alias("scale_all"))
     return per_fold.join(whole, "position").select(
         F.lit(FOLDS).alias("k"), "fold", "feature", "position", "n", "center", "scale", "center_all", "scale_all")
+
+
+def _multiset_gap(name: str, table: DataFrame, back: DataFrame) -> DataFrame:
+    """One row: rows of ``table``, rows read back, and rows (counted with
+    repeats) found on one side only.  Both sides are tagged and grouped by
+    every column in one shuffle; missing values group together."""
+    cols = [F.col(f"`{c}`") for c in table.columns]
+    tagged = table.select(*cols, F.lit(1).alias("_side")).unionByName(
+        back.select(*cols, F.lit(-1).alias("_side")))
+    gap = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d"), F.sum(F.when(F.col("_side") > 0, 1).otherwise(0))
+                                    .alias("_a"), F.sum(F.when(F.col("_side") < 0, 1).otherwise(0)).alias("_b"))
+    return gap.agg(
+        F.lit(name).alias("table"),
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("n_read"),
+        F.coalesce(F.sum(F.greatest("_d", F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_table"),
+        F.coalesce(F.sum(F.greatest(-F.col("_d"), F.lit(0))), F.lit(0)).cast("bigint").alias("only_in_text"))
+
+
+def response_text_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the response table, type map, allow-list and both wide feature
+    tables in their raw text layouts, read them back with the text readers,
+    and count per table the rows that do not come back unchanged."""
+    inputs = load_inputs(spark, root)
+    out = new_work_dir(spark, "text-round-trip")
+    txt.write_response(inputs.response, f"{out}/response")
+    txt.write_type_map(inputs.cancer_types, f"{out}/types")
+    txt.write_allow_list(inputs.drug_allow, f"{out}/allow")
+    txt.write_wide(inputs.cell_rnaseq, f"{out}/rnaseq")
+    txt.write_wide(inputs.drug_descriptors, f"{out}/descriptors")
+    pairs = [
+        ("drug_response", inputs.response, txt.read_response(spark, f"{out}/response")),
+        ("cancer_types", inputs.cancer_types.select("cell", "cancer_type"), txt.read_type_map(spark, f"{out}/types")),
+        ("drug_allow", inputs.drug_allow.select("drug"), txt.read_allow_list(spark, f"{out}/allow")),
+        ("cell_rnaseq", inputs.cell_rnaseq, txt.read_cell_features(spark, f"{out}/rnaseq")),
+        ("drug_descriptors", txt.parse_descriptors(inputs.drug_descriptors),
+         txt.parse_descriptors(txt.read_descriptors(spark, f"{out}/descriptors"))),
+    ]
+    result = None
+    for name, table, back in pairs:
+        row = _multiset_gap(name, table, back.select(*[F.col(f"`{c}`") for c in table.columns]))
+        result = row if result is None else result.unionByName(row)
+    return result

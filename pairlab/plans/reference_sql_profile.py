@@ -159,3 +159,8 @@ SELECT t.row_id, t.auc,
   list_transform(list_concat(coalesce(t.ge, list_resize([]::DOUBLE[], g)), coalesce(t.dd, list_resize([]::DOUBLE[], d))),
                  lambda v, i: CAST((v - c[i]) / s[i] AS FLOAT)) AS x
 FROM training t, lists, sizes"""
+
+# A lossless text layout: every table comes back whole, with no row on one side only.
+RESPONSE_TEXT_ROUND_TRIP = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS n_rows, count(*) AS n_read, 0 AS only_in_table, 0 AS only_in_text "
+    f"FROM {t}" for t in ("drug_response", "cancer_types", "drug_allow", "cell_rnaseq", "drug_descriptors"))

@@ -28,6 +28,7 @@ SQL_CASES = [
     ("scaler_stats_standard", sql.SCALER_STATS_STANDARD, 9),
     ("scaler_stats_minmax", sql.SCALER_STATS_MINMAX, 9),
     ("scaler_stats_robust", sql.SCALER_STATS_ROBUST, 9),
+    ("response_text_round_trip", sql.RESPONSE_TEXT_ROUND_TRIP, 9),
     ("scale_training_table", sql.SCALE_TRAINING_TABLE, 6),
 ]
 

@@ -56,3 +56,22 @@ def test_key_lists(spark, tmp_path):
     text.write_key_lists(cells, drugs, str(tmp_path))
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "cells")).collect()) == ["A.1", "B.2"]
     assert spark.read.text(str(tmp_path / "drugs")).count() == 1
+
+
+def test_round_trip_query_finds_no_gap(spark, sf0001):
+    from pairlab.plans import queries_profile as q
+
+    got = {r.table: r for r in q.response_text_round_trip(spark, sf0001).collect()}
+    assert set(got) == {"drug_response", "cancer_types", "drug_allow", "cell_rnaseq", "drug_descriptors"}
+    for name, r in got.items():
+        assert r.n_rows == read_table(spark, sf0001, name).count() == r.n_read
+        assert (r.only_in_table, r.only_in_text) == (0, 0), r
+
+
+def test_multiset_gap_counts_repeats_and_nulls(spark):
+    from pairlab.plans.queries_profile import _multiset_gap
+
+    a = spark.createDataFrame([("x", 1.0), ("x", 1.0), (None, None), ("y", 2.0)], "k string, v double")
+    b = spark.createDataFrame([("x", 1.0), (None, None), ("z", 3.0)], "k string, v double")
+    r = _multiset_gap("t", a, b).first()
+    assert (r.n_rows, r.n_read, r.only_in_table, r.only_in_text) == (4, 3, 2, 1)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlab.llm import line_dedup as ld
+from pairlab.llm import near_duplicates as nd
 from pairlab.llm import packing as pk
 from pairlab.llm import quality_rules as qr
 from pairlab.sources.tables import read_table
@@ -32,3 +33,8 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of 2048 tokens."""
     return pk.pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document, and the one of each group that stays."""
+    return nd.near_duplicates(read_table(spark, root, "documents"))

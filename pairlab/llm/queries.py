@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from pairlab.llm import line_dedup as ld
 from pairlab.llm import near_duplicates as nd
 from pairlab.llm import packing as pk
+from pairlab.llm import quality_classifier as qc
 from pairlab.llm import quality_rules as qr
+from pairlab.llm import token_counts as tc
 from pairlab.sources.tables import read_table
 
 
@@ -38,3 +40,14 @@ def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates of every document, and the one of each group that stays."""
     return nd.near_duplicates(read_table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 1024 tokens."""
+    return tc.token_counts(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def quality_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """The probability that each document is of good quality, learnt from the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    return qc.quality_scores(docs, qc.fit(docs, read_table(spark, root, "labels")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlab.llm import line_dedup as ld
+from pairlab.llm import main_text as mt
 from pairlab.llm import near_duplicates as nd
 from pairlab.llm import packing as pk
 from pairlab.llm import quality_classifier as qc
@@ -51,3 +52,9 @@ def quality_classifier(spark: SparkSession, root: str) -> DataFrame:
     """The probability that each document is of good quality, learnt from the labelled ones."""
     docs = read_table(spark, root, "documents")
     return qc.quality_scores(docs, qc.fit(docs, read_table(spark, root, "labels")))
+
+
+def main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without what surrounds it."""
+    pages = read_table(spark, root, "pages")
+    return mt.extract_main_text(pages, mt.learn_weights(pages))

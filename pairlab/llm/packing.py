@@ -25,61 +25,90 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 SEQUENCE = 2048
 GROUP_PIECES = 20_000
+LEARN_TEXTS = 1000
 _PIECES = "start long, length long, ids_crc32 long, doc_tokens long"
-_PLAIN = re.compile(r"([A-Za-z]*)([!-&(-/:;=?@\[-`{}~]*)\Z")
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_PLAIN = re.compile(rf"([{_LETTERS}]*)([!-&(-/:;=?@\[-`{{}}~]*)\Z")
+_WORD_END = b"\0"
+
+
+def _merge_ranks(tokenizer) -> dict[bytes, int]:
+    """The vocabulary as bytes, each word-end mark as a zero byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    as_byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}  # how byte-level vocabularies write bytes
+    mark = tokenizer.model.end_of_word_suffix
+    ranks = {}
+    for token, rank in tokenizer.get_vocab(with_added_tokens=False).items():
+        word = token.removesuffix(mark)
+        if "\u0100" not in word:  # texts with zero bytes take the other way
+            ranks[bytes(as_byte[c] for c in word) + _WORD_END * (word != token)] = rank
+    return ranks | {_WORD_END: max(ranks.values()) + 1}
 
 
 class WordEncoder:
     """Token ids of texts, with each distinct stretch between blanks encoded once.
 
-    It serves tokenizers that drop white space and never join what it
-    separates, such as those with word-end marks. Plain ASCII words go
-    straight to the vocabulary model, all else through the whole tokenizer.
+    It serves lower-casing byte-level tokenizers with word-end marks, which
+    drop white space and never join what it separates. Plain words of letters
+    and closing punctuation are merged in bulk, all else goes through the
+    whole tokenizer.
     """
 
     def __init__(self, path: str, most_kept: int = 1_000_000):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        ranks = _merge_ranks(self.tokenizer)
+        self.merger = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.closes = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.closes[[rank for word, rank in ranks.items() if word.endswith(_WORD_END)]] = True
         self.most_kept = most_kept
         self._clear()
 
     def _clear(self) -> None:
         self.at: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
-        self.flat = np.zeros(1 << 16, dtype=np.uint32)
-        self.offsets = np.zeros(1 << 16, dtype=np.int64)
-        self.used = 0
-
-    def _part(self, part: str) -> list[int]:
-        if (ids := self.parts.get(part)) is None:
-            ids = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part)]
-        return ids
+        self.flat = np.zeros(0, dtype=np.uint32)
+        self.offsets = np.zeros(1, dtype=np.int64)
 
     def _learn(self, new: list[str]) -> None:
-        plain = [_PLAIN.match(word) for word in new]
-        others = iter(self.tokenizer.encode_batch_fast([w for w, m in zip(new, plain) if not m], add_special_tokens=False))
-        for word, m in zip(new, plain):
-            ids = self._part(m[1].lower()) + self._part(m[2]) if m else next(others).ids
-            n, end = len(self.at), self.used + len(ids)
-            if end > len(self.flat):
-                self.flat = np.concatenate((self.flat, np.zeros(max(len(self.flat), len(ids)), dtype=np.uint32)))
-            if n + 2 > len(self.offsets):
-                self.offsets = np.concatenate((self.offsets, np.zeros(len(self.offsets), dtype=np.int64)))
-            self.flat[self.used:end] = ids
-            self.used = self.offsets[n + 1] = end
-            self.at[word] = n
+        plain, others, joined, pieces = [], [], [], []
+        for word in new:
+            if m := _PLAIN.match(word):
+                letters, rest = m.groups()
+                plain.append(word)
+                pieces.append((letters != "") + (rest != ""))
+                joined.append(f"{letters.lower()}\0{rest}\0" if letters and rest else f"{letters.lower()}{rest}\0")
+            else:
+                others.append(word)
+        ids = np.array(self.merger.encode_ordinary("".join(joined)), dtype=np.uint32)
+        ends = (np.flatnonzero(self.closes[ids]) + 1)[np.cumsum(pieces, dtype=np.int64) - 1] if plain else np.zeros(0, dtype=np.int64)
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        more = np.array([i for own in rest for i in own], dtype=np.uint32)
+        used = len(self.flat)
+        self.flat = np.concatenate((self.flat, ids, more))
+        self.offsets = np.concatenate((self.offsets, used + ends, used + len(ids) + np.cumsum([len(own) for own in rest], dtype=np.int64)))
+        self.at.update(zip([*plain, *others], range(len(self.at), len(self.at) + len(new))))
+
+    def learn(self, texts: Sequence[str]) -> None:
+        """Encode what is new in many texts at once."""
+        if len(self.at) > self.most_kept:
+            self._clear()
+        found = {part for text in texts for part in text.replace("\n", " ").split(" ")}
+        found.discard("")
+        self._learn([part for part in found if part not in self.at])
 
     def __call__(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers, without special tokens added."""
         parts = [p for p in text.replace("\n", " ").split(" ") if p]
-        if len(self.at) > self.most_kept:
-            self._clear()
-        if new := [p for p in dict.fromkeys(parts) if p not in self.at]:
-            self._learn(new)
         if not parts:
             return np.zeros(0, dtype=np.uint32)
-        at = np.fromiter(map(self.at.__getitem__, parts), dtype=np.int64, count=len(parts))
+        try:
+            at = np.fromiter(map(self.at.__getitem__, parts), dtype=np.int64, count=len(parts))
+        except KeyError:
+            self.learn([text])
+            at = np.fromiter(map(self.at.__getitem__, parts), dtype=np.int64, count=len(parts))
         starts, sizes = self.offsets[at], self.offsets[at + 1] - self.offsets[at]
         before = np.cumsum(sizes) - sizes
         return self.flat[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
@@ -132,6 +161,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc_
         for batch in batches:
             rows, values = [], []
             for i, value in enumerate(batch.column(1)):
+                if i % LEARN_TEXTS == 0:
+                    encode.learn([t or "" for t in batch.column(1).slice(i, LEARN_TEXTS).to_pylist()])
                 ids = np.append(encode(value.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start:start + size]

@@ -165,7 +165,7 @@ def _across(percent: int):
     return across
 
 
-def links_across(members: DataFrame, groups: DataFrame, docs: DataFrame, percent: int = PERCENT, size: int = 1000) -> DataFrame:
+def links_across(members: DataFrame, groups: DataFrame, docs: DataFrame, work: str, percent: int = PERCENT, size: int = 1000) -> DataFrame:
     """Links between components that share a bucket.
 
     Every text outside the largest component of one of its buckets is held
@@ -177,7 +177,8 @@ def links_across(members: DataFrame, groups: DataFrame, docs: DataFrame, percent
     parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mains = (parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
              .where("parts > 1").select("bucket", F.col("top.component").alias("main")))
-    apart = grouped.join(mains, "bucket").where("component != main").select("main", "id", "component").distinct()
+    grouped.join(mains, "bucket").where("component != main").select("main", "id", "component").distinct().write.parquet(f"{work}/apart")
+    apart = docs.sparkSession.read.parquet(f"{work}/apart")  # read several times below
     sizes = apart.groupBy("main").agg(F.count("*").alias("n_apart")).join(
         groups.groupBy(F.col("component").alias("main")).agg(F.count("*").alias("n_main")), "main", "left").select(
         "main", F.ceil(F.col("n_apart") / size).alias("rows"), F.ceil((F.col("n_apart") + F.coalesce("n_main", F.lit(1))) / size).alias("columns"))
@@ -240,7 +241,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}"))
     later = likely.where(F.col("rank") > LEADERS).join(of("a"), "a", "left").join(of("b"), "b", "left").where(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-    more = stored(linked_pairs(later, texts, percent).unionByName(links_across(members, groups, texts, percent)), "more-links")
+    more = stored(linked_pairs(later, texts, percent).unionByName(links_across(members, groups, texts, work, percent)), "more-links")
     groups = components(links.unionByName(more))
 
     found = classes.select("set_hi", "set_lo", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
@@ -248,3 +249,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
     return sketches.drop("registers").join(found, ["set_hi", "set_lo"], "left").select(
         F.col("id").alias(key), "n_shingles", own.alias("component_id"), F.coalesce(F.col("id") == own, own.isNull()).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    gone = near_duplicates(docs, key, text, percent).where("not kept").select(key)
+    return docs.join(gone, key, "left_anti").select(docs.columns)

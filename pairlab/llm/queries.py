@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairlab.llm import decontamination as dc
 from pairlab.llm import line_dedup as ld
 from pairlab.llm import main_text as mt
 from pairlab.llm import near_duplicates as nd
 from pairlab.llm import packing as pk
+from pairlab.llm import pseudo_likelihood as pl
 from pairlab.llm import quality_classifier as qc
 from pairlab.llm import quality_rules as qr
 from pairlab.llm import token_counts as tc
@@ -58,3 +60,14 @@ def main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page, without what surrounds it."""
     pages = read_table(spark, root, "pages")
     return mt.extract_main_text(pages, mt.learn_weights(pages))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold a benchmark item, verbatim or with other numbers, names or units."""
+    return dc.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document's words are, each given the words beside it."""
+    docs = read_table(spark, root, "documents")
+    return pl.pseudo_likelihood(docs, pl.fit(docs))

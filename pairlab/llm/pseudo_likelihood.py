@@ -62,9 +62,9 @@ def _totals(docs: DataFrame, text: str, size: int, numbers) -> np.ndarray:
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
     """A class for each slot, frequent ones first; every class has about the same sum of square roots of counts."""
     order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(np.sqrt(counts[order] + 1.0))
+    mass = np.cumsum(np.sqrt(counts[order]))
     classes = np.empty(len(counts), dtype=np.int64)
-    classes[order] = np.minimum((mass / mass[-1] * CLASSES).astype(np.int64), CLASSES - 1)
+    classes[order] = np.minimum((mass / max(mass[-1], 1.0) * CLASSES).astype(np.int64), CLASSES - 1)
     return classes
 
 

@@ -25,11 +25,14 @@ AUC_RANGE = (0.0, 1.5)
 
 
 def _corr(x: Column, y: Column) -> Column:
-    """Pearson correlation; null for fewer than two rows or a zero variance."""
+    """Pearson correlation; null for fewer than two rows or when one side's
+    values are all equal but for rounding."""
     both = x.isNotNull() & y.isNotNull()
-    n = F.count(F.when(both, 1))
-    c = F.corr(F.when(both, x), F.when(both, y))
-    return F.when((n >= 2) & ~F.isnan(c), c)
+    x, y = F.when(both, x), F.when(both, y)
+    varies = [F.max(v) - F.min(v) > F.lit(1e-12) * F.greatest(F.abs(F.max(v)), F.abs(F.min(v))) for v in (x, y)]
+    spread = F.when((F.count(x) >= 2) & varies[0] & varies[1], F.stddev_pop(x) * F.stddev_pop(y))
+    c = F.try_divide(F.covar_pop(x, y), spread)
+    return F.when(~F.isnan(c), c)
 
 
 def replicate_variability(response: DataFrame) -> DataFrame:
@@ -43,18 +46,21 @@ def replicate_variability(response: DataFrame) -> DataFrame:
     return g.where(F.col("n_reps") >= 2)
 
 
-def source_agreement(response: DataFrame) -> DataFrame:
-    """Per unordered pair of sources: shared (cell, drug) pairs, the mean
-    absolute difference of their mean auc and its Pearson correlation.
+def source_agreement(response: DataFrame, cancer_types: DataFrame) -> DataFrame:
+    """Per unordered pair of sources: the (cancer type, drug) pairs both
+    measured, the mean absolute difference of their mean auc and its Pearson
+    correlation.  Sources name cells after themselves, so cells are not shared.
 
-    The self-join is on (cell, drug) after reducing to one row per source,
-    so each key pairs at most (sources choose 2) rows.
+    The self-join is on (cancer type, drug) after reducing to one row per
+    source, so each key pairs at most (sources choose 2) rows.
     """
-    rows = response.where(F.col("cell").isNotNull() & F.col("drug").isNotNull() & F.col("auc").isNotNull())
-    means = rows.distinct().groupBy("source", "cell", "drug").agg(F.avg("auc").alias("m"))
-    a = means.select(F.col("source").alias("source_a"), "cell", "drug", F.col("m").alias("ma"))
-    b = means.select(F.col("source").alias("source_b"), "cell", "drug", F.col("m").alias("mb"))
-    pairs = a.join(b, ["cell", "drug"]).where(F.col("source_a") < F.col("source_b"))
+    auc = nan_to_null(F.col("auc"))
+    rows = response.where(F.col("cell").isNotNull() & F.col("drug").isNotNull() & auc.isNotNull()).distinct()
+    listed = cancer_types.where(F.col("cancer_type").isNotNull()).select("cell", "cancer_type").distinct()
+    means = rows.join(listed, "cell").groupBy("source", "cancer_type", "drug").agg(F.avg("auc").alias("m"))
+    a = means.select(F.col("source").alias("source_a"), "cancer_type", "drug", F.col("m").alias("ma"))
+    b = means.select(F.col("source").alias("source_b"), "cancer_type", "drug", F.col("m").alias("mb"))
+    pairs = a.join(b, ["cancer_type", "drug"]).where(F.col("source_a") < F.col("source_b"))
     return pairs.groupBy("source_a", "source_b").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(F.col("ma") - F.col("mb"))).alias("mean_abs_diff"),
         _corr(F.col("ma"), F.col("mb")).alias("corr"))

@@ -4,7 +4,7 @@ Spark's ``percentile`` buffers every distinct value of a group in one
 aggregation buffer, so a group holding a third of all rows lands on one
 executor.  Here the values are range-partitioned and sorted across the
 cluster (``sorted_positions``), each group's rows are then contiguous, and
-the two order statistics around rank ``p·(n-1)`` are fetched by position
+the two order statistics around rank ``p·(n-1)`` are picked by position
 and interpolated linearly, as ``percentile`` does.
 """
 
@@ -26,19 +26,19 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     by = list(by)
     names = list(names or [f"q{p}" for p in probs])
     data = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = sorted_positions(data, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v")], out="_pos")
-    groups = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("_start"))
-    wanted = groups.select(*by, "n", "_start", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_q"), (F.lit(float(p)) * (F.col("n") - 1)).alias("_r")) for i, p in enumerate(probs)
-    ])))
-    wanted = wanted.select(
-        *by, "n", "_q", (F.col("_r") - F.floor("_r")).alias("_frac"),
-        (F.col("_start") + F.floor("_r")).cast("bigint").alias("_lo"),
-        (F.col("_start") + F.ceil("_r")).cast("bigint").alias("_hi"))
-    at = ranked.select(F.col("_pos"), F.col("_v"))
-    lo = at.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = at.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    picked = wanted.join(lo, "_lo").join(hi, "_hi").select(
-        *by, "n", "_q", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("_x"))
-    wide = picked.groupBy(*by, "n").pivot("_q", list(range(len(probs)))).agg(F.first("_x"))
-    return wide.select(*by, "n", *[F.col(f"`{i}`").alias(nm) for i, nm in enumerate(names)])
+    # Equal values are counted first, so that a frequent one is a single row of the sort.
+    counted = data.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranked = sorted_positions(counted, [*[F.col(c).asc_nulls_first() for c in by], F.col("_v")], out="_pos", weight="_c")
+    groups = ranked.groupBy(*by).agg(F.sum("_c").alias("n"), F.min("_pos").alias("_start"))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"g.{c}")) for c in by]
+    first = F.col("_pos") - F.col("_start")
+    picks = []
+    for i, p in enumerate(probs):
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        for end, at in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            picks.append(F.max(F.when((first <= at) & (at < first + F.col("_c")), F.col("_v"))).alias(f"_{end}{i}"))
+    found = (ranked.alias("r").join(groups.alias("g"), same)
+             .select(*[F.col(f"r.{c}").alias(c) for c in by], "n", "_start", "_pos", "_c", "_v").groupBy(*by, "n").agg(*picks))
+    part = lambda p: F.lit(float(p)) * (F.col("n") - 1) - F.floor(F.lit(float(p)) * (F.col("n") - 1))
+    return found.select(*by, "n", *[(F.col(f"_lo{i}") + part(p) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+                                    for i, (p, name) in enumerate(zip(probs, names))])

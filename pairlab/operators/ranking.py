@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 NULL_MARK = "\\N"
-# Target values enter the hash as whole millionths, within this magnitude.
+# Target values below this magnitude enter the hash as whole millionths, others as they are.
 HASH_VALUE_LIMIT = 1e12
 
 
 def value_code(x: Column) -> Column:
     """A double as an integer text both SQL engines print the same way."""
-    return F.when(F.abs(x) < F.lit(HASH_VALUE_LIMIT), F.floor(x * F.lit(1e6)).cast("bigint")).cast("string")
+    return F.when(F.abs(x) < F.lit(HASH_VALUE_LIMIT), F.floor(x * F.lit(1e6)).cast("bigint").cast("string")).otherwise(
+        x.cast("string"))
 
 
 def seeded_hash(seed: int, salt: str, *parts: Column) -> Column:

@@ -28,11 +28,14 @@ def row_count(df: DataFrame) -> Column:
 
 def split_size(size: float, n: Column) -> Column:
     """Rows to hold out: ``ceil(size * n)`` in decimals, or ``size`` itself
-    when it is above 1 (a row count).  Zero or less is an error."""
+    when it is above 1 (a row count).  Zero or less, or more rows than there
+    are, is an error."""
     if size <= 0:
         raise ValueError("split size must be positive")
     if size > 1:
-        return F.least(F.lit(int(size)).cast("bigint"), n)
+        wanted = F.lit(int(size)).cast("bigint")
+        return F.when(wanted <= n, wanted).otherwise(
+            F.raise_error(F.concat(F.lit(f"cannot hold out {int(size)} of "), n.cast("string"), F.lit(" rows"))).cast("bigint"))
     return F.ceil(F.lit(Decimal(str(size))) * n.cast("decimal(20,0)")).cast("bigint")
 
 

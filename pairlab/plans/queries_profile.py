@@ -29,8 +29,8 @@ def replicate_variability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_agreement(spark: SparkSession, root: str) -> DataFrame:
-    """Agreement of auc between every two screening sources on shared pairs."""
-    return pr.source_agreement(read_table(spark, root, "drug_response"))
+    """Agreement of auc between every two screening sources on the cancer types and drugs both measured."""
+    return pr.source_agreement(read_table(spark, root, "drug_response"), read_table(spark, root, "cancer_types"))
 
 
 def feature_missingness(spark: SparkSession, root: str) -> DataFrame:

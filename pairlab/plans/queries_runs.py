@@ -165,7 +165,7 @@ def r2_smoothed_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def adjusted_r2_scores(spark: SparkSession, root: str) -> DataFrame:
     """R squared adjusted for each run's number of inputs."""
-    scores = sc.regression_scores(_reg_preds(spark, root))
+    scores = sc.regression_scores(_reg_preds(spark, root), median=False)
     p = _runs(spark, root).select("run_id", F.col("n_features").alias("p"))
     return scores.join(p, "run_id").select(*sc.BY, "n", "p", sc.adjusted_r2(scores, F.col("p")).alias("adjusted_r2"))
 
@@ -187,7 +187,7 @@ LEADERBOARD = ["data_src", "target_name", "model_name", "opt", "clr_mode", "scal
 def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Run configurations ranked by mean test R squared within data source and target."""
     runs = _runs(spark, root)
-    te = sc.regression_scores(_reg_preds(spark, root).where(F.col("split") == "te"))
+    te = sc.regression_scores(_reg_preds(spark, root).where(F.col("split") == "te"), median=False)
     g = te.join(runs.select("run_id", *LEADERBOARD), "run_id").groupBy(*LEADERBOARD).agg(
         F.count_distinct("run_id").alias("n_runs"), F.avg("r2").alias("mean_r2"), F.min("r2").alias("min_r2"),
         F.avg("mae").alias("mean_mae"))
@@ -197,7 +197,7 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def overfit_gap(spark: SparkSession, root: str) -> DataFrame:
     """Training against validation error per regression run and fold."""
-    s = sc.regression_scores(_reg_preds(spark, root).where(F.col("split").isin("tr", "vl")))
+    s = sc.regression_scores(_reg_preds(spark, root).where(F.col("split").isin("tr", "vl")), median=False)
     tr = s.where(F.col("split") == "tr").select("run_id", "fold", F.col("mae").alias("mae_tr"),
                                                 F.col("r2").alias("r2_tr"))
     vl = s.where(F.col("split") == "vl").select("run_id", "fold", F.col("mae").alias("mae_vl"),

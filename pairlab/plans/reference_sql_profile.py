@@ -19,11 +19,13 @@ SELECT cell, drug, count(*) AS n_reps, count(DISTINCT source) AS n_sources, avg(
 FROM clean GROUP BY cell, drug HAVING count(*) >= 2"""
 
 SOURCE_AGREEMENT = "WITH " + CLEAN_RESPONSE + r""",
-m AS (SELECT source, cell, drug, avg(auc) AS m FROM clean GROUP BY source, cell, drug),
+listed AS (SELECT DISTINCT cell, cancer_type FROM cancer_types WHERE cancer_type IS NOT NULL),
+m AS (SELECT source, cancer_type, drug, avg(auc) AS m FROM clean JOIN listed USING (cell)
+      GROUP BY source, cancer_type, drug),
 j AS (
   SELECT a.source AS source_a, b.source AS source_b, count(*) AS n_pairs, avg(abs(a.m - b.m)) AS mean_abs_diff,
          corr(a.m, b.m) AS c
-  FROM m a JOIN m b ON a.cell = b.cell AND a.drug = b.drug AND a.source < b.source
+  FROM m a JOIN m b ON a.cancer_type = b.cancer_type AND a.drug = b.drug AND a.source < b.source
   GROUP BY a.source, b.source)
 SELECT source_a, source_b, n_pairs, mean_abs_diff,
        CASE WHEN n_pairs >= 2 AND NOT isnan(c) THEN c END AS corr FROM j"""

@@ -74,7 +74,9 @@ def append_new_rows(batch: DataFrame, table: str, partition: str = MONTH) -> Dat
     spark = batch.sparkSession
     new = batch.distinct()
     if _exists(spark, table):
-        stored = spark.read.parquet(table).join(new.select(partition).distinct(), partition, "left_semi")
+        # Literal values prune the scan; the calendar bounds how many there are.
+        touched = [r[0] for r in new.select(partition).distinct().collect()]
+        stored = spark.read.parquet(table).where(F.col(partition).isin(touched) | F.col(partition).isNull())
         new = new.alias("a").join(stored.alias("b"), _same_row(new.columns), "left_anti")
     new.write.mode("append").partitionBy(partition).parquet(table)
     return new

@@ -153,11 +153,10 @@ def test_approx_median_rank_error(spark, sf001):
         assert ranks and min(abs(k - r.n / 2) for k in ranks) <= 0.01 * r.n + 1
 
 
-def test_sorted_median_matches_buffered(spark, monkeypatch):
+def test_exact_median_matches_percentile(spark):
     rows = [("r", 0, "te", i, float(i % 7), float((i * 3) % 5)) for i in range(50)]
     df = spark.createDataFrame(rows, "run_id string, fold int, split string, row_id long, y_true double, "
                                      "y_pred double")
-    buffered = sc.regression_scores(df).first()
-    monkeypatch.setattr(sc, "BUFFERED_MEDIAN_ROWS", 0)
-    sorted_ = sc.regression_scores(df).first()
-    assert buffered.median_ae == sorted_.median_ae and buffered.n == sorted_.n == 50
+    want = df.select(F.percentile(F.abs(F.col("y_true") - F.col("y_pred")), 0.5)).first()[0]
+    got = sc.regression_scores(df).first()
+    assert got.median_ae == want and got.n == 50

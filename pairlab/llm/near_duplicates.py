@@ -242,7 +242,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     later = likely.where(F.col("rank") > LEADERS).join(of("a"), "a", "left").join(of("b"), "b", "left").where(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
     more = stored(linked_pairs(later, texts, percent).unionByName(links_across(members, groups, texts, work, percent)), "more-links")
-    groups = components(links.unionByName(more))
+    if not more.isEmpty():  # the groups so far stand for the links that made them
+        groups = stored(components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)), "all-groups")
 
     found = classes.select("set_hi", "set_lo", "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_hi", "set_lo", F.coalesce("component", "id").alias("component"))

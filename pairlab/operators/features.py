@@ -8,7 +8,7 @@ a separate list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairlab.functions.numeric import number_status, parse_number
@@ -111,24 +111,39 @@ def attach_features(facts: DataFrame, cells: DataFrame, drugs: DataFrame,
     )
 
 
-def dedup_keep_labels(wide: DataFrame, target: str, features: tuple[str, ...] = ("ge", "dd"),
-                      copies: str | None = "copies") -> DataFrame:
-    """Merge rows equal in target and every feature; keep the smallest (drug, cell).
+def vector_classes(vectors: DataFrame, key: str, array: str) -> DataFrame:
+    """``vectors`` with a short name for each distinct vector.
 
-    Null equals null, both for whole arrays and inside them.  ``n_merged`` is
-    the class size (counting ``copies`` when given).  One shuffle on the
-    content; partial aggregation combines a hot class map-side.
+    ``place`` is the vector's position among those stored for its key, and
+    ``class`` the smallest (key, place) of all equal vectors, so rows can be
+    compared and grouped without carrying the arrays.  Null equals null
+    inside a vector.
     """
-    weight = F.col(copies) if copies else F.lit(1)
-    grouped = wide.groupBy(target, *features).agg(
-        F.min(F.struct("drug", "cell")).alias("_keep"),
-        F.sum(weight).cast("bigint").alias("n_merged"),
-    )
-    return grouped.select(
-        F.col("_keep.cell").alias("cell"), F.col("_keep.drug").alias("drug"), target, *features, "n_merged"
-    )
+    placed = vectors.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(array)))
+    classes = placed.groupBy(array).agg(F.min(F.struct(key, "place")).alias("class"))
+    return placed.join(classes, array)
 
 
-def dedup_unlabelled(wide: DataFrame, target: str, features: tuple[str, ...] = ("ge", "dd")) -> DataFrame:
-    """Drop the labels, then the rows equal in target and every feature."""
-    return wide.select(target, *features).distinct()
+def merge_equal_rows(facts: DataFrame, target: str, cells: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Merge rows equal in target and every feature; keep the smallest (drug, cell).
+
+    ``cells`` and ``drugs`` come from :func:`vector_classes`; a fact without
+    a vector is in the class of missing ones.  Columns: cell, drug, target,
+    place (of the drug's vector), cell_class, drug_class and n_merged, the
+    joined rows merged into one.  Partial aggregation combines a hot class
+    map-side.
+    """
+    joined = facts.join(cells.select("cell", F.col("copies").alias("_cc"), F.col("class").alias("cell_class")), "cell", "left").join(
+        drugs.select("drug", "place", F.col("copies").alias("_dc"), F.col("class").alias("drug_class")), "drug", "left")
+    copies = F.coalesce("_cc", F.lit(1)) * F.coalesce("_dc", F.lit(1))
+    merged = joined.groupBy(target, "cell_class", "drug_class").agg(
+        F.min(F.struct("drug", "cell", "place")).alias("_keep"), F.sum(copies).cast("bigint").alias("n_merged"))
+    return merged.select("_keep.cell", "_keep.drug", target, "_keep.place", "cell_class", "drug_class", "n_merged")
+
+
+def attach_class_vectors(rows: DataFrame, cells: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Add the vectors ``ge`` and ``dd`` that ``cell_class`` and ``drug_class`` name."""
+    for vectors, key, array in ((cells, "cell", "ge"), (drugs, "drug", "dd")):
+        first = vectors.where(F.struct(key, "place") == F.col("class")).select(F.col("class").alias(f"{key}_class"), array)
+        rows = rows.join(first, f"{key}_class", "left")
+    return rows

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairlab.session import materialize
+
 NULL_MARK = "\\N"
 # Target values below this magnitude enter the hash as whole millionths, others as they are.
 HASH_VALUE_LIMIT = 1e12
@@ -47,9 +48,8 @@ def exact_positions(df: DataFrame, hash_col: str, tie_breakers: Sequence[Column]
         raise ValueError("digits must be between 1 and 5")
     keys = list(within)
     bucket = F.substring(F.col(hash_col), 1, digits)
-    # Both the bucket counts and the numbering read these rows: persisted
-    # (memory, spilling to disk), the plan above them runs once, not twice.
-    tagged = df.withColumn("_bucket", bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both the bucket counts and the numbering read these rows: stored, the plan above them runs once.
+    tagged = materialize(df.withColumn("_bucket", bucket), "numbering")
     counts = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pairlab.functions.labels import dataset_name as dataset_name_expr
 from pairlab.functions.numeric import binarize
 from pairlab.operators import cohort as co
-from pairlab.operators import features as fe
-from pairlab.operators.ranking import number_rows as number_rows_op
 from pairlab.operators.sorting import sorted_positions
 from pairlab.plans import build as b
+from pairlab.session import materialize, new_work_dir
 from pairlab.sources.tables import load_inputs, read_table
+from pairlab.sources.text import write_key_lists
 
 TOP_N = 6
 
@@ -35,10 +35,14 @@ def top_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Cells and drugs of the training cohort, one row per (kind, key)."""
+    """Cells and drugs of the training cohort, one row per (kind, key); both
+    are also written as text lists, one key per line."""
     c = b.choose_cohort(load_inputs(spark, root), TOP_N)
-    return c.cells.select(F.lit("cell").alias("kind"), F.col("cell").alias("key")).unionByName(
-        c.drugs.select(F.lit("drug").alias("kind"), F.col("drug").alias("key")))
+    keys = materialize(c.cells.select(F.lit("cell").alias("kind"), F.col("cell").alias("key")).unionByName(
+        c.drugs.select(F.lit("drug").alias("kind"), F.col("drug").alias("key"))), "cohort-keys")
+    write_key_lists(keys.where("kind = 'cell'").select(F.col("key").alias("cell")),
+                    keys.where("kind = 'drug'").select(F.col("key").alias("drug")), new_work_dir(spark, "key-lists"))
+    return keys
 
 
 def filter_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -54,35 +58,35 @@ def binarize_target(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_features(spark: SparkSession, root: str) -> DataFrame:
     """Cohort responses with expression and zero-filled descriptor arrays."""
-    return b.wide_rows(load_inputs(spark, root), TOP_N, "auc", expand_copies=True)
+    return b.wide_rows(load_inputs(spark, root), TOP_N, "auc")
 
 
 def dedup_keep_labels(spark: SparkSession, root: str) -> DataFrame:
     """Rows equal in auc and features merged, keeping the smallest (drug, cell)."""
-    wide = b.wide_rows(load_inputs(spark, root), TOP_N, "auc")
-    return fe.dedup_keep_labels(wide, "auc")
+    merged = b.merged_rows(load_inputs(spark, root), TOP_N, "auc")
+    return merged.with_features().select("cell", "drug", "auc", "ge", "dd", "n_merged")
 
 
 def build_training_table(spark: SparkSession, root: str) -> DataFrame:
-    """The training table: top six types, target auc, labels kept."""
-    return b.build_training_table(load_inputs(spark, root), TOP_N, "auc")
+    """The training table: top six types, target auc, labels kept.  Writes the
+    dataset's files and returns the stored table."""
+    return b.write_dataset(load_inputs(spark, root), new_work_dir(spark, "dataset"), TOP_N, "auc")
 
 
 def build_binary_training_table(spark: SparkSession, root: str) -> DataFrame:
     """The training table with the binary response as target."""
-    return b.build_training_table(load_inputs(spark, root), TOP_N, "auc", response_type="bin")
+    return b.write_dataset(load_inputs(spark, root), new_work_dir(spark, "dataset"), TOP_N, "auc", response_type="bin")
 
 
 def build_unlabelled_training_table(spark: SparkSession, root: str) -> DataFrame:
     """The training table without cell and drug labels."""
-    return b.build_training_table(load_inputs(spark, root), TOP_N, "auc", labels=False)
+    return b.write_dataset(load_inputs(spark, root), new_work_dir(spark, "dataset"), TOP_N, "auc", labels=False)
 
 
 def number_rows(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable shuffle and 0..n-1 numbering of the training rows."""
-    table = b.build_training_table(load_inputs(spark, root), TOP_N, "auc").drop("row_id")
-    parts, ties = b.labelled_key("auc")
-    return number_rows_op(table, parts, ties, seed=0).select("cell", "drug", "auc", "row_id")
+    merged = b.merged_rows(load_inputs(spark, root), TOP_N, "auc")
+    return b.numbered_rows(merged, "auc").select("cell", "drug", "auc", "row_id")
 
 
 def responses_per_type(spark: SparkSession, root: str) -> DataFrame:
@@ -93,6 +97,11 @@ def responses_per_type(spark: SparkSession, root: str) -> DataFrame:
     return b.responses_per_type(dataset, inputs.cancer_types, c.top, TOP_N)
 
 
+def response_line_fate(spark: SparkSession, root: str) -> DataFrame:
+    """Per source, what became of every response line in the dataset build."""
+    return b.line_fates(load_inputs(spark, root), TOP_N, "auc")
+
+
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per top type, the size of each build stage."""
     inputs = load_inputs(spark, root)

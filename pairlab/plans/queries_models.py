@@ -1,7 +1,7 @@
-"""Named model-training queries: boosted trees, the dense network, cross-
-validation, best-epoch scoring, feature usage and the full experiment job.
-Each takes ``(spark, root)`` where ``root`` is a folder holding the
-project's tables.
+"""Named model-training queries: boosted trees and linear models on every
+fold, best-iteration scoring, feature usage, scheme comparison, a classifier
+and the full experiment job.  Each takes ``(spark, root)`` where ``root`` is a
+folder holding the project's tables.
 
 The standard-scaled model input is written to a work folder once per query
 and read back, so repeated passes of training read stored rows rather than
@@ -12,132 +12,138 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlab.functions.labels import run_name
-from pairlab.operators import dense, models
+from pairlab.operators import models
 from pairlab.operators import runs as ru
 from pairlab.operators import scaling as scl
 from pairlab.operators import scores as sc
 from pairlab.operators import splits as sp
 from pairlab.operators.features import descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
-from pairlab.session import new_work_dir
+from pairlab.session import materialize, new_work_dir
 from pairlab.sources.tables import load_inputs
 
 TOP_N = 6
-N_TREES = 100
-# Epoch caps of the registered network queries (the network's own default is 200).
-DENSE_EPOCHS = 10
-BEST_EPOCHS = 6
-EXPERIMENT_EPOCHS = 4
+K = 5
 
 
-def prepared(spark: SparkSession, root: str, scaler: str = "stnd") -> tuple[DataFrame, list[str], str]:
-    """The scaled model input ``(row_id, y, x)``, the feature names and a
-    work folder; the input is stored in the work folder and read back."""
+def prepared(spark: SparkSession, root: str, response_type: str = "reg") -> tuple[DataFrame, list[str], str]:
+    """The scaled model input ``(row_id, y, x, cell, drug)``, the feature names
+    and a work folder; the input is stored in the work folder and read back."""
     inputs = load_inputs(spark, root)
-    table = b.build_training_table(inputs, TOP_N, "auc")
+    target = b.target_column("auc", response_type)
+    table = materialize(b.build_training_table(inputs, TOP_N, "auc", response_type), "training-table")
     names = feature_names(inputs.cell_rnaseq, inputs.drug_descriptors)
     sizes = [len(gene_columns(inputs.cell_rnaseq)), len(descriptor_columns(inputs.drug_descriptors))]
     work = new_work_dir(spark, "models")
-    stats = scl.fit_scaler(table, names, scaler, sizes)
-    stats.write.parquet(f"{work}/scaler")
-    scaled = scl.apply_scaler(table, spark.read.parquet(f"{work}/scaler"), keep=("row_id", "auc"), sizes=sizes)
-    models.model_input(scaled).write.parquet(f"{work}/input")
+    scl.fit_scaler(table, names, "stnd", sizes).write.parquet(f"{work}/scaler")
+    scaled = scl.apply_scaler(table, spark.read.parquet(f"{work}/scaler"), keep=("row_id", target, "cell", "drug"), sizes=sizes)
+    scaled.select("row_id", F.col(target).cast("double").alias("y"), "x", "cell", "drug").write.parquet(f"{work}/input")
     return spark.read.parquet(f"{work}/input"), names, work
 
 
-def _holdout(data: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    plan = sp.split_plan(data.select("row_id"))
-    roles = models.fold_roles(plan, data, 1, 0)
-    tagged = data.join(roles, "row_id")
-    return tagged, tagged.where(F.col("split") == "tr").drop("split"), tagged.where(F.col("split") == "vl").drop(
-        "split")
+def _predictions(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """Stored predictions of the rows that have a target."""
+    return spark.read.parquet(path).where(F.col("y_true").isNotNull()).select(
+        F.lit(run_id).alias("run_id"), "fold", "split", "row_id", "y_true", "y_pred")
 
 
 def fit_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """100 boosted trees fitted on the hold-out training rows; predictions
-    for the training, validation and test rows."""
-    data, _, _ = prepared(spark, root)
-    tagged, tr, _ = _holdout(data)
-    model = models.fit_boosted_trees(tr, N_TREES)
-    return models.predict_trees(model, tagged, keep=("split", "row_id", "y")).select(
-        F.lit("lgb_reg").alias("run_id"), F.lit(0).alias("fold"), "split", "row_id",
-        F.col("y").alias("y_true"), "y_pred")
-
-
-def fit_dense_regressor(spark: SparkSession, root: str) -> DataFrame:
-    """The default network trained with SGD and the triangular cyclical rate
-    on the hold-out training rows; its per-epoch history."""
-    data, names, _ = prepared(spark, root)
-    _, tr, vl = _holdout(data)
-    cfg = dense.NetConfig(n_inputs=len(names), opt="sgd", clr_mode="trng1", epochs=DENSE_EPOCHS)
-    _, history = dense.fit_dense(tr.repartition(spark.sparkContext.defaultParallelism), vl, cfg, run_id="nn_reg0")
-    return history
+    """100 boosted trees fitted on each of five folds' training rows; their
+    predictions for the training, validation and test rows."""
+    data, _, work = prepared(spark, root)
+    models.cross_validate(data, sp.split_plan(data.select("row_id")), K, models.regressor("lgb_reg"), f"{work}/predictions")
+    return _predictions(spark, f"{work}/predictions", "lgb_reg")
+
+
+def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees refitted on each of five folds; scores of every fold's
+    training, validation and test rows."""
+    return sc.regression_scores(fit_boosted_trees(spark, root))
 
 
 def predict_with_best(spark: SparkSession, root: str) -> DataFrame:
-    """Train the network saving every epoch, reload the epoch with the lowest
-    validation mean absolute error and score every split with it."""
-    data, names, work = prepared(spark, root)
-    tagged, tr, vl = _holdout(data)
-    cfg = dense.NetConfig(n_inputs=len(names), opt="adam", epochs=BEST_EPOCHS)
-    model_dir = f"{work}/states"
-    _, history = dense.fit_dense(tr.repartition(spark.sparkContext.defaultParallelism), vl, cfg, model_dir,
-                                 run_id="nn_reg0")
-    chosen = models.best_states(history, model_dir).collect()
-    epoch = chosen[0].epoch
-    preds = dense.predict(tagged, cfg, dense.load_state(chosen), keep=("split", "row_id", "y"))
-    scored = sc.regression_scores(preds.select("split", F.col("y").alias("y_true"), "y_pred"), ["split"])
-    return scored.select(F.lit(epoch).alias("best_epoch"), "*")
+    """Cut each fold's boosted trees at the lowest validation error, reload
+    the stored model and score every split with it."""
+    data, _, work = prepared(spark, root)
+    errors = models.cross_validate(data, sp.split_plan(data.select("row_id")), K, models.regressor("lgb_reg"),
+                                   f"{work}/predictions", f"{work}/best")
+    best = F.array(*[F.lit(1 + e.index(min(e))) for e in errors])
+    scores = sc.regression_scores(_predictions(spark, f"{work}/predictions", "lgb_reg"), ["fold", "split"])
+    return scores.select(best[F.col("fold")].alias("best_epoch"), "*")
 
 
 def top_features(spark: SparkSession, root: str) -> DataFrame:
     """The 20 features used in the most splits of the boosted trees."""
     data, names, work = prepared(spark, root)
-    _, tr, _ = _holdout(data)
-    model = models.fit_boosted_trees(tr, N_TREES)
+    rows = models.with_folds(data, sp.split_plan(data.select("row_id")), 1)
+    model = models.fit(models.regressor("lgb_reg"), rows.where(models.split_in(0) == "tr"))
     return models.top_features(model, names, f"{work}/trees", 20)
 
 
-def cross_validate(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted trees refitted on each of five folds; scores of every fold's
-    training, validation and test rows."""
-    data, _, _ = prepared(spark, root)
-    plan = sp.split_plan(data.select("row_id"))
-    preds = models.cross_validate(data, plan, 5, models.trees_fitter(N_TREES), run_id="lgb_reg")
-    return sc.regression_scores(preds)
-
-
-def run_cv_experiment(spark: SparkSession, root: str) -> DataFrame:
-    """The training job for the network regressor over five folds: scale,
-    fit per fold, predict, score, and store histories (by run and fold),
-    predictions (by run, fold and split), scores and the run's arguments.
-    Returns the scores as stored."""
+def fold_scores_by_scheme(spark: SparkSession, root: str) -> DataFrame:
+    """Linear models trained on every fold of every scheme of the split plan,
+    and their scores, to compare schemes of 1 to 20 folds.  The predictions
+    and the scores are stored; rows without a target only count in ``n_rows``."""
+    data, _, work = prepared(spark, root)
+    plan = materialize(sp.split_plan(data.select("row_id")), "split-plan")
+    for k in sp.FOLD_SCHEMES:
+        models.cross_validate(data, plan, k, models.regressor("lin_reg"), f"{work}/predictions/k={k}")
+    by = ["k", "fold", "split"]
+    stored = spark.read.parquet(f"{work}/predictions")
+    sizes = stored.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"))
+    scores = sc.regression_scores(stored.where(F.col("y_true").isNotNull()), by).drop("n")
+    sizes.join(scores, by, "left").write.parquet(f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
+def cross_validate_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of a response of 1 for every training row, from a
+    logistic model that did not see the row's fold.  Each fold's scores are
+    stored beside the probabilities."""
+    data, _, work = prepared(spark, root, "bin")
+    folds = materialize(sp.stratified_kfold_split(data.select("row_id", F.col("y").cast("int").alias("response")), "response", K), "folds")
+    rows = models.with_vectors(data).join(folds, "row_id")
+
+    def run(fold: int) -> None:
+        model = LogisticRegression(labelCol="y", regParam=1e-3).fit(rows.where(F.col("fold") != fold))
+        chance = vector_to_array("probability")
+        # A model that saw one class only may give that class alone.
+        one = F.coalesce(F.get(chance, F.lit(1)), F.lit(0.0))
+        model.transform(rows.where(F.col("fold") == fold)).select("cell", "drug", "response", "fold", one.alias("probability")).write.parquet(
+            f"{work}/probabilities/{fold}")
+
+    models.each_fold(run, K)
+    out = spark.read.parquet(f"{work}/probabilities/*").withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+    ranked = sc.classification_scores(out.select("fold", F.col("response").alias("y_true"), F.col("probability").alias("y_pred")), ["fold"])
+    hard = sc.classification_scores(out.select("fold", F.col("response").alias("y_true"), F.col("predicted").alias("y_pred")), ["fold"])
+    ranked.select("fold", "n", "auroc").join(hard.drop("n", "auroc"), "fold").write.parquet(f"{work}/scores")
+    return out
+
+
+def run_cv_experiment(spark: SparkSession, root: str, model_name: str = "lgb_reg") -> DataFrame:
+    """The training job for a named model over five folds: scale, fit per
+    fold, predict, score, and store histories, predictions (by fold and
+    split), scores and the run's arguments.  Boosted trees are cut at their
+    lowest validation error.  Returns the scores as stored."""
     data, names, work = prepared(spark, root)
-    plan = sp.split_plan(data.select("row_id"))
     started = dt.datetime.now(dt.timezone.utc).replace(second=0, microsecond=0)
     args = spark.createDataFrame(
-        [("top6", "nn_reg0", "sgd", None, 5, "AUC", "stnd", 0.2, 32, EXPERIMENT_EPOCHS, len(names), started)],
+        [("top6", model_name, None, None, K, "AUC", "stnd", len(names), started)],
         "data_src string, model_name string, opt string, clr_mode string, cv_folds int, target_name string, "
-        "scaler string, dr_rate double, batch_size int, epochs int, n_features int, started_at timestamp")
+        "scaler string, n_features int, started_at timestamp")
     args = args.withColumn("run_id", run_name(*[F.col(c) for c in ("data_src", "model_name", "opt", "clr_mode",
                                                                      "cv_folds", "target_name", "started_at")]))
     run_id = args.select("run_id").first()[0]
-    cfg = dense.NetConfig(n_inputs=len(names), opt="sgd", epochs=EXPERIMENT_EPOCHS)
-    histories: list[DataFrame] = []
-    preds = models.cross_validate(data.repartition(spark.sparkContext.defaultParallelism), plan, 5,
-                                  models.dense_fitter(cfg, run_id, histories), run_id=run_id)
-    out = f"{work}/results"
-    preds.write.partitionBy("run_id", "fold", "split").parquet(f"{out}/predictions")
-    stored = spark.read.parquet(f"{out}/predictions")
-    sc.regression_scores(stored.select("run_id", F.col("fold").cast("int"), "split", "row_id", "y_true", "y_pred")
-                         ).write.parquet(f"{out}/scores")
-    history = histories[0]
-    for h in histories[1:]:
-        history = history.unionByName(h)
-    history.write.partitionBy("run_id", "fold").parquet(f"{out}/histories")
-    ru.run_params(args).write.parquet(f"{out}/params")
-    return spark.read.parquet(f"{out}/scores")
+    errors = models.cross_validate(data, sp.split_plan(data.select("row_id")), K, models.regressor(model_name),
+                                   f"{work}/predictions", f"{work}/models" if model_name == "lgb_reg" else None)
+    history = [(run_id, fold, epoch, e) for fold, found in enumerate(errors) for epoch, e in enumerate(found, 1)]
+    spark.createDataFrame(history, "run_id string, fold int, epoch int, val_loss double").write.parquet(f"{work}/histories")
+    sc.regression_scores(_predictions(spark, f"{work}/predictions", run_id)).write.parquet(f"{work}/scores")
+    ru.run_params(args).write.parquet(f"{work}/params")
+    return spark.read.parquet(f"{work}/scores")

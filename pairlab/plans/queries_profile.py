@@ -14,9 +14,8 @@ from pairlab.operators import scaling as scl
 from pairlab.operators import splits as sp
 from pairlab.operators.features import descriptor_array, descriptor_cells, descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
-from pairlab.session import new_work_dir
+from pairlab.session import materialize, new_work_dir
 from pairlab.sources import text as txt
-from pairlab.sources.writers import materialize
 from pairlab.sources.tables import load_inputs, read_table
 
 TOP_N = 6

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pairlab.operators import splits as sp
 from pairlab.plans import build as b
-from pairlab.session import new_work_dir
+from pairlab.session import materialize, new_work_dir
 from pairlab.sources.tables import load_inputs
-from pairlab.sources.writers import materialize, read_wide_ids, write_split_plan, write_wide_ids
+from pairlab.sources.writers import read_wide_ids, write_split_plan, write_wide_ids
 
 TOP_N = 6
 K = 5

@@ -118,3 +118,17 @@ SELECT data_src, model_name,
   'top_' || regexp_extract(data_src, 'top(\d+)', 1) || '.res_' ||
   CASE WHEN model_name = 'nn_cls0' THEN 'bin' ELSE 'reg' END || '.cf_rnaseq.dd_dragon7.labled.parquet' AS name
 FROM (SELECT DISTINCT data_src, model_name FROM runs)"""
+
+# The first fate that applies to each response line, counted per source.
+RESPONSE_LINE_FATE = "WITH " + FEATURE_CTES + r""",
+fates AS (
+  SELECT source, CASE
+    WHEN cell IS NULL OR drug IS NULL THEN 'null_key'
+    WHEN cell NOT IN (SELECT cell FROM cancer_types WHERE cancer_type IS NOT NULL AND cell IS NOT NULL) THEN 'untyped'
+    WHEN cell NOT IN (SELECT cell FROM cohort_cells) THEN 'other_type'
+    WHEN drug NOT IN (SELECT drug FROM drug_allow WHERE drug IS NOT NULL) THEN 'not_allowed'
+    WHEN EXISTS (SELECT 1 FROM dedup d WHERE d.cell = r.cell AND d.drug = r.drug AND d.auc IS NOT DISTINCT FROM r.auc) THEN 'trained'
+    ELSE 'merged' END AS fate
+  FROM drug_response r)
+SELECT source, fate, count(*) AS n_rows, count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
+FROM fates GROUP BY source, fate"""

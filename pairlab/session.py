@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -56,3 +56,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unique folder below the checkpoint root for one job
     run; Spark's writers create it."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared work folder and read it
+    back: later passes read stored rows instead of recomputing the plan, and
+    a lost executor recomputes nothing upstream."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -117,9 +117,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, versions: str, facts: str, qua
     the batch touches from all stored versions of those months."""
     spark = batch.sparkSession
     ingest_batch(batch, batch_id, versions, quarantine)
-    months = (batch.where(F.col("cell").isNotNull() & F.col("drug").isNotNull())
-              .select(utc_month(F.col("screened_at")).alias(MONTH)).distinct())
-    touched = spark.read.parquet(versions).join(months, MONTH, "left_semi")
+    months = [r[0] for r in batch.where(F.col("cell").isNotNull() & F.col("drug").isNotNull())
+              .select(utc_month(F.col("screened_at")).alias(MONTH)).distinct().collect()]
+    touched = spark.read.parquet(versions).where(F.col(MONTH).isin(months))
     (latest_versions(touched).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(facts))
 

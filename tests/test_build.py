@@ -6,9 +6,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pairlab.plans import build as b
 from pairlab.plans import queries_build as q
 from pairlab.plans import reference_sql_build as sql
-from tests.helpers import assert_same
+from pairlab.sources.tables import load_inputs
+from tests.helpers import assert_same, spark_rows
 
 CASES = [
     ("distinct_pairs", sql.DISTINCT_PAIRS),
@@ -24,6 +26,7 @@ CASES = [
     ("responses_per_type", sql.RESPONSES_PER_TYPE),
     ("cohort_summary", sql.COHORT_SUMMARY),
     ("encode_groups", sql.ENCODE_GROUPS),
+    ("response_line_fate", sql.RESPONSE_LINE_FATE),
     ("dataset_name", sql.DATASET_NAME),
 ]
 
@@ -61,3 +64,15 @@ def test_unlabelled_build_has_no_repeated_rows(spark, sf001):
 def test_binary_build_labels_are_zero_or_one(spark, sf001):
     t = q.build_binary_training_table(spark, sf001)
     assert {r[0] for r in t.select("response").distinct().collect()} <= {0, 1}
+
+
+def test_dataset_files_agree_with_the_table(spark, sf0001, tmp_path):
+    inputs, out = load_inputs(spark, sf0001), str(tmp_path / "set")
+    table = b.write_dataset(inputs, out)
+    features, meta = spark.read.parquet(f"{out}/features"), spark.read.parquet(f"{out}/meta")
+    assert spark_rows(features.join(meta, "row_id").select(table.columns)) == spark_rows(table)
+    cohort = b.choose_cohort(inputs)
+    assert spark_rows(spark.read.text(f"{out}/cells")) == spark_rows(cohort.cells)
+    assert spark_rows(spark.read.text(f"{out}/drugs")) == spark_rows(cohort.drugs)
+    assert spark_rows(spark.read.parquet(f"{out}/rows_per_type")) == spark_rows(q.responses_per_type(spark, sf0001))
+    assert b.build_training_table(inputs, labels=False).count() == table.count()

@@ -14,7 +14,7 @@ def _to_smallest(links: DataFrame, below: bool) -> DataFrame:
     around = both.where("b < a") if below else both
     least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
     moved = around.join(least, "a").where(F.lit(True) if below else F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return (moved.unionByName(least.select("a", F.col("m").alias("b"))) if below else moved).where("a != b").distinct()
+    return (moved.unionByName(least.select("a", F.col("m").alias("b"))) if below else moved).where("a != b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -35,5 +35,5 @@ def components(links: DataFrame) -> DataFrame:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         last, turn = state, turn + 1
-        _to_smallest(_to_smallest(now, below=False), below=True).write.parquet(f"{work}/{turn}")
+        _to_smallest(_to_smallest(now, below=False), below=True).distinct().write.parquet(f"{work}/{turn}")
         now = spark.read.parquet(f"{work}/{turn}")

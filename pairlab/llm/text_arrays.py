@@ -131,9 +131,10 @@ class SpanHash:
         self.weights = raw[:256][LOWER] if lower else raw[:256]
         base = int(raw[256]) | 1
         self._base, self._inverse = _U64(base), _U64(pow(base, -1, 1 << 64))
-        self._powers(_SEGMENT + 1)
+        self._powers(1)
 
     def _powers(self, n: int) -> None:
+        """Tables for spans of up to ``n`` bytes; they grow on demand, so importing a module that hashes costs no memory."""
         with np.errstate(over="ignore"):
             one = np.ones(1, dtype=_U64)
             self.up = np.concatenate((one, np.cumprod(np.full(n, self._base))))
@@ -148,7 +149,7 @@ class SpanHash:
                 low = starts[at]
                 to = max(int(np.searchsorted(ends, low + _SEGMENT, side="right")), at + 1)
                 if (high := ends[to - 1]) - low >= len(self.up):
-                    self._powers(int(high - low) + 1)
+                    self._powers(1 << int(high - low).bit_length())
                 sums = np.zeros(high - low + 1, dtype=_U64)
                 np.cumsum(self.weights[data[low:high]] * self.up[:high - low], out=sums[1:])
                 s, e = starts[at:to] - low, ends[at:to] - low

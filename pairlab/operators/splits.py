@@ -225,15 +225,37 @@ def split_summary(plan: DataFrame, n: Column) -> DataFrame:
                        (F.col("n_rows") / n).cast("double").alias("share"))
 
 
+def placed_ids(sides: DataFrame, keys: Sequence[str], id_col: str = "row_id") -> DataFrame:
+    """Each id with its place (``pos``, from 0) among the ascending ids of its
+    group; there are few groups, one per fold and side."""
+    ranked = sorted_positions(sides.select(*keys, id_col), [F.col(c) for c in [*keys, id_col]])
+    starts = ranked.groupBy(*keys).agg(F.min("pos").alias("_start"))
+    return ranked.join(F.broadcast(starts), list(keys)).select(
+        (F.col("pos") - F.col("_start")).cast("int").alias("pos"), *keys, id_col)
+
+
+def wide_layout(placed: DataFrame, k: int, id_col: str = "row_id") -> DataFrame:
+    """One row per ``pos``, one column ``f<i>`` per fold, null past the end of a shorter fold."""
+    wide = placed.groupBy("pos").pivot("fold", list(range(k))).agg(F.first(id_col))
+    return wide.select("pos", *[F.col(f"`{i}`").cast("bigint").alias(f"f{i}") for i in range(k)])
+
+
 def folds_to_wide(folds: DataFrame, k: int, id_col: str = "row_id") -> DataFrame:
     """One row per position, one column ``f<i>`` per fold holding that fold's
     ids in ascending order, null past the end of a shorter fold."""
-    ranked = sorted_positions(folds.select("fold", id_col), [F.col("fold"), F.col(id_col)])
-    starts = ranked.groupBy("fold").agg(F.min("pos").alias("_start"))
-    placed = ranked.join(F.broadcast(starts), "fold").select(
-        (F.col("pos") - F.col("_start")).cast("int").alias("pos"), "fold", id_col)
-    wide = placed.groupBy("pos").pivot("fold", list(range(k))).agg(F.first(id_col))
-    return wide.select("pos", *[F.col(f"`{i}`").cast("bigint").alias(f"f{i}") for i in range(k)])
+    return wide_layout(placed_ids(folds, ["fold"], id_col), k, id_col)
+
+
+def fold_sides(plan: DataFrame, table: DataFrame, ks: Sequence[int] = FOLD_SCHEMES, id_col: str = "row_id") -> DataFrame:
+    """The rows on both sides of every fold of a split plan (``k``, ``fold``,
+    ``role``, id): its validation rows, and the other rows outside the test set."""
+    rest = table.select(id_col).join(plan.where(F.col("role") == "te").select(id_col), id_col, "left_anti")
+    vl = plan.where(F.col("role") == "vl").select("k", "fold", id_col)
+    schemes = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
+    own = rest.select(id_col, schemes).join(vl.withColumnRenamed("fold", "_vl"), ["k", id_col], "left")
+    others = F.filter(F.sequence(F.lit(0), F.col("k") - 1), lambda f: F.col("_vl").isNull() | (f != F.col("_vl")))
+    tr = own.select("k", F.explode(others).alias("fold"), F.lit("tr").alias("role"), id_col)
+    return vl.select("k", "fold", F.lit("vl").alias("role"), id_col).unionByName(tr)
 
 
 def folds_from_wide(wide: DataFrame, fold_cols: Sequence[str] | None = None) -> DataFrame:
@@ -292,13 +314,6 @@ def group_leakage(rows: DataFrame, k: int = 5, group: str = "cell") -> DataFrame
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))
 
 
-def training_sides(folds: DataFrame, k: int, id_col: str = "row_id") -> DataFrame:
-    """The training side of every fold: each row once for every fold that is
-    not its own.  Columns: id_col, fold."""
-    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: f != F.col("fold"))
-    return folds.select(id_col, F.explode(others).alias("fold"))
-
-
 def take_split(table: DataFrame, folds: DataFrame, fold: int, id_col: str = "row_id") -> DataFrame:
     """Rows of ``table`` on each side of ``fold``: role ``vl`` for the fold's
     own rows, ``tr`` for the rows of every other fold."""

@@ -16,7 +16,7 @@ from pairlab.operators import splits as sp
 from pairlab.plans import build as b
 from pairlab.session import materialize, new_work_dir
 from pairlab.sources.tables import load_inputs
-from pairlab.sources.writers import read_wide_ids, write_split_plan, write_wide_ids
+from pairlab.sources.writers import read_wide_ids, write_split_plan, write_wide_ids, write_wide_schemes
 
 TOP_N = 6
 K = 5
@@ -86,14 +86,11 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def folds_to_wide(spark: SparkSession, root: str) -> DataFrame:
     """Validation ids of five consecutive folds in the wide, padded layout.
-    The wide validation and training id files are written as comma-separated
-    text; the validation layout is returned."""
-    folds = sp.kfold_split(_table(spark, root).select("row_id"), K).select("row_id", "fold").cache()
-    vl = sp.folds_to_wide(folds, K)
-    out = new_work_dir(spark, "wide-ids")
-    write_wide_ids(vl, f"{out}/{K}fold_vl_id")
-    write_wide_ids(sp.folds_to_wide(sp.training_sides(folds, K), K), f"{out}/{K}fold_tr_id")
-    return vl
+    The training and validation ids of every scheme of the split plan are
+    written in that layout as comma-separated text."""
+    table = _table(spark, root).select("row_id")
+    write_wide_schemes(sp.split_plan(table, seed=SEED), table, new_work_dir(spark, "wide-ids"))
+    return sp.folds_to_wide(sp.kfold_split(table, K), K)
 
 
 def folds_from_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -1,153 +1,268 @@
 """Masked pseudo-likelihood of documents.
 
-A small network looks at the words on both sides of a gap and predicts the
-missing one. A document's score is the sum of the logarithms of these
-probabilities over all its words.
-
-Words are hashed to slots, and slots are sorted into classes of like
-frequency mass. The network predicts the class from the classes on both sides;
-within its class a word has its share of the corpus. All documents together are
-then summed up by how often each class stands between each two others, and
-training on these counts equals training on every word of the corpus.
+A small network looks at the three tokens on either side of a gap and predicts
+the missing one. A document's score is the sum of the logarithms of these
+probabilities over all its tokens.
+
+Tokens are the pieces of a given vocabulary. To keep the sum over the whole
+vocabulary cheap, the network first predicts a class of tokens of like
+frequency and then the token among those of its class; the probabilities of
+all tokens still add up to one.
+
+Texts are encoded once and stored in slices. In each round every core trains
+the network on a slice of its own, and what the slices changed is averaged, so
+a larger corpus takes more rounds or more cores, and every text counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairlab.llm import text_arrays as ta
+from pairlab.llm.packing import LEARN_TEXTS, WordEncoder
+from pairlab.session import new_work_dir
 
-SLOTS, CLASSES = 1 << 17, 48
-EDGE = CLASSES  # beside the first and the last word
-_hash = ta.SpanHash(7, lower=True)
+NEAR = 3  # tokens seen on either side
+WIDTH, HIDDEN = 24, 32
+CLASSES, MOST_IN_CLASS = 32, 1024
+BATCH, RATE = 8192, 0.1
+SLICE_TOKENS = 2_000_000
+FEWEST_TOKENS = 1_000_000  # smaller corpora are gone through several times
+_BLOCK_ROWS = 4096
+_OFFSETS = [k for k in range(2 * NEAR + 1) if k != NEAR]
 
 
-def word_slots(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and slot of every word."""
-    text, starts, ends = ta.words(block)
-    return text, (_hash(block.data, starts, ends) % np.uint64(SLOTS)).astype(np.int64)
+def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The token ids of all texts in slices of whole documents, stored in the shared work folder.
 
+    ``tokenizer`` is the file of a tokenizer that ``WordEncoder`` serves. Null texts count as empty.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(key, F.col(text).cast("string").alias("_text"))
+    kind = docs.schema[key].dataType.simpleString()
+    chars = texts.agg(F.sum(F.length("_text"))).first()[0] or 0
+    rounds = chars // (4 * SLICE_TOKENS * spark.sparkContext.defaultParallelism) + 1
 
-def neighbours(text: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """One number for the classes before and after each word."""
-    same = text[1:] == text[:-1]
-    left, right = np.full(len(text), EDGE), np.full(len(text), EDGE)
-    left[1:][same] = classes[:-1][same]
-    right[:-1][same] = classes[1:][same]
-    return left * (CLASSES + 1) + right
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, number = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        keys, ids, held = [], [], 0
 
+        def close() -> pa.RecordBatch:
+            flat = np.concatenate(ids).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([number % rounds], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(keys)),
+                 pa.array([list(map(len, ids))], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat))],
+                names=["round", "keys", "sizes", "ids"])
 
-def _totals(docs: DataFrame, text: str, size: int, numbers) -> np.ndarray:
-    """How often each number below ``size`` comes up over all texts; every task adds up its own first."""
+        for batch in batches:
+            for first in range(0, len(batch), LEARN_TEXTS):
+                own = [t or "" for t in batch.column(1).slice(first, LEARN_TEXTS).to_pylist()]
+                encoder.learn(own)
+                for k, value in enumerate(own):
+                    keys.append(batch.column(0).slice(first + k, 1))
+                    ids.append(encoder(value))
+                    held += len(ids[-1])
+                    if held >= SLICE_TOKENS:
+                        yield close()
+                        keys, ids, held, number = [], [], 0, number + 1
+        if keys:
+            yield close()
+
+    work = new_work_dir(spark, "pseudo-likelihood")
+    schema = f"round int, keys array<{kind}>, sizes array<long>, ids array<int>"
+    texts.mapInArrow(cut, schema).write.partitionBy("round").parquet(work + "/tokens")
+    return spark.read.schema(schema).parquet(work + "/tokens")
+
+
+def token_totals(encoded: DataFrame, vocabulary: int) -> np.ndarray:
+    """How often each token occurs; every task adds up its own first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
+        total = np.zeros(vocabulary, dtype=np.int64)
         for batch in batches:
-            for block in ta.blocks(batch.column(0)):
-                total += np.bincount(numbers(block), minlength=size)
+            total += np.bincount(batch.column(0).flatten().to_numpy(), minlength=vocabulary)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["token", "n"])
 
-    rows = docs.select(F.col(text).cast("string")).mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(size, dtype=np.int64)
-    total[rows["at"].to_numpy()] = rows["n"].to_numpy()
+    rows = encoded.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(vocabulary, dtype=np.int64)
+    total[rows["token"].to_numpy()] = rows["n"].to_numpy()
     return total
 
 
-def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """A class for each slot, frequent ones first; every class has about the same sum of square roots of counts."""
-    order = np.argsort(-counts, kind="stable")
-    mass = np.cumsum(np.sqrt(counts[order]))
-    classes = np.empty(len(counts), dtype=np.int64)
-    classes[order] = np.minimum((mass / max(mass[-1], 1.0) * CLASSES).astype(np.int64), CLASSES - 1)
-    return classes
+def class_starts(counts: np.ndarray) -> np.ndarray:
+    """Where classes start and end among falling ``counts``: of about the same sum of square roots, and of bounded size."""
+    mass = np.cumsum(np.sqrt(counts))
+    share = np.minimum((mass / max(mass[-1], 1.0) * CLASSES).astype(np.int64), CLASSES - 1)
+    first = np.searchsorted(share, share)
+    opens = (np.arange(len(counts)) - first) % MOST_IN_CLASS == 0
+    return np.append(np.flatnonzero(opens), len(counts))
+
+
+def _softmax(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the wanted column of each row, and the slope of its negative (the probabilities, less one there)."""
+    values -= values.max(axis=1, keepdims=True)
+    place = (np.arange(len(values)), wanted)
+    logs = values[place]
+    np.exp(values, out=values)
+    total = values @ np.ones(values.shape[1], dtype=values.dtype)
+    values /= total[:, None]
+    values[place] -= 1
+    return logs - np.log(total), values
 
 
 class Network:
-    """Embeddings of both neighbours, a hidden layer and a softmax over the classes."""
-
-    def __init__(self, width: int = 24, hidden: int = 64, seed: int = 5):
-        draw = np.random.default_rng(seed)
-        self.weights = [draw.normal(0, 0.3, (CLASSES + 1, width)), draw.normal(0, 0.3, (CLASSES + 1, width)),
-                        draw.normal(0, 0.2, (2 * width, hidden)), np.zeros(hidden), draw.normal(0, 0.2, (hidden, CLASSES)), np.zeros(CLASSES)]
-
-    def forward(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Inputs, hidden values and class log-probabilities for every pair of neighbours."""
-        left, right, w1, b1, w2, b2 = self.weights
-        pair = np.arange((CLASSES + 1) ** 2)
-        inputs = np.concatenate((left[pair // (CLASSES + 1)], right[pair % (CLASSES + 1)]), axis=1)
-        hidden = np.tanh(inputs @ w1 + b1)
-        out = hidden @ w2 + b2
-        out -= out.max(axis=1, keepdims=True)
-        return inputs, hidden, out - np.log(np.exp(out).sum(axis=1, keepdims=True))
-
-    def train(self, counts: np.ndarray, steps: int = 300, rate: float = 0.02) -> list[float]:
-        """Fit to counts of (neighbours, class) with Adam; returns the mean loss of each step."""
-        total, losses = max(1, counts.sum()), []
-        moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
-        for step in range(1, steps + 1):
-            inputs, hidden, logs = self.forward()
-            losses.append(float(-(counts * logs).sum() / total))
-            out = (np.exp(logs) * counts.sum(axis=1, keepdims=True) - counts) / total
-            back = (out @ self.weights[4].T) * (1 - hidden ** 2)
-            into = (back @ self.weights[2].T).reshape(CLASSES + 1, CLASSES + 1, 2, -1)
-            slopes = [into[:, :, 0].sum(axis=1), into[:, :, 1].sum(axis=0), inputs.T @ back, back.sum(axis=0), hidden.T @ out, out.sum(axis=0)]
-            for w, slope, (m, v) in zip(self.weights, slopes, moments):
-                m += 0.1 * (slope - m)
-                v += 0.01 * (slope ** 2 - v)
-                w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
-        return losses
-
-
-@dataclass(frozen=True)
-class Model:
-    classes: np.ndarray  # of each slot
-    share: np.ndarray  # log-probability of each slot within its class
-    logs: np.ndarray  # of each class between each two neighbours
-
-    def word_logs(self, block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
-        """Text number and conditional log-probability of every word."""
-        text, slots = word_slots(block)
-        classes = self.classes[slots]
-        return text, self.logs[neighbours(text, classes), classes] + self.share[slots]
-
-
-def fit(docs: DataFrame, text: str = "text") -> Model:
-    """Train on every word of every document. What reaches the driver is bounded by the model's size."""
-    counts = _totals(docs, text, SLOTS, lambda block: word_slots(block)[1])
-    classes = frequency_classes(counts)
-    mass = np.bincount(classes, counts + 0.1, minlength=CLASSES)
-
-    def places(block: ta.Block) -> np.ndarray:
-        at, slots = word_slots(block)
-        return neighbours(at, classes[slots]) * CLASSES + classes[slots]
-
-    between = _totals(docs, text, (CLASSES + 1) ** 2 * CLASSES, places)
-    network = Network()
-    network.train(between.reshape(-1, CLASSES).astype(float))
-    return Model(classes, np.log((counts + 0.1) / mass[classes]), network.forward()[2])
-
-
-def pseudo_likelihood(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``n_words``, ``log_likelihood`` (sum over the words) and ``per_word`` (its mean, null without words).
-
-    Null texts count as empty; repeated rows are each scored.
+    """Embeddings of the neighbours, a hidden layer, and a softmax over classes and over the tokens of each class.
+
+    Inside, tokens are numbered by falling frequency. Every row of weights has
+    the sum of its squared slopes in ``sums``, which sets its step size.
+    Before any training each token has its share of the corpus.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    held = docs.sparkSession.sparkContext.broadcast(model)
+
+    def __init__(self, counts: np.ndarray, seed: int = 5):
+        draw, size = np.random.default_rng(seed), len(counts)
+        order = np.argsort(-counts, kind="stable")
+        self.rank = np.empty(size, dtype=np.int64)
+        self.rank[order] = np.arange(size)
+        self.edge = size  # beside the first and the last token
+        self.starts = class_starts(counts[order])
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        share = counts[order] + 0.1
+        mass = np.add.reduceat(share, self.starts[:-1])
+        biased = lambda bias: np.concatenate((np.zeros((len(bias), HIDDEN)), np.log(bias / bias.sum())[:, None]), axis=1)
+        self.weights = [w.astype(np.float32) for w in (
+            draw.normal(0, 0.3, (size + 1, WIDTH)), draw.normal(0, 0.1, (HIDDEN, 2 * NEAR * WIDTH)), biased(mass), biased(share))]
+        self.sums = [np.full(len(w), 1e-6, dtype=np.float32) for w in self.weights]
+
+    def stream(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All texts in a row with edges around each, and the place of every token."""
+        places = np.arange(len(ids)) + NEAR * (1 + np.repeat(np.arange(len(sizes)), sizes))
+        row = np.full(len(ids) + NEAR * (len(sizes) + 1), self.edge)
+        row[places] = self.rank[ids]
+        return row, places
+
+    def _step(self, part: int, rows, slope: np.ndarray) -> None:
+        self.sums[part][rows] += np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+        self.weights[part][rows] -= RATE * slope / np.sqrt(self.sums[part][rows])[:, None]
+
+    def look(self, row: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log-probability of every place of ``row`` but the outer ``NEAR``, 0 at edges; with ``learn``, take a training step."""
+        inputs, hidden_weights, classes, tokens = self.weights
+        n = len(row) - 2 * NEAR
+        vectors = inputs[row]
+        parts = [hidden_weights[:, j * WIDTH:(j + 1) * WIDTH] for j in range(len(_OFFSETS))]
+        hidden = np.ones((n, HIDDEN + 1), dtype=np.float32)
+        hidden[:, :-1] = np.tanh(sum(vectors[k:k + n] @ part.T for k, part in zip(_OFFSETS, parts)))
+        wanted = row[NEAR:NEAR + n]
+        at = np.argsort(wanted, kind="stable")
+        at = at[:np.searchsorted(wanted[at], self.edge)]
+        wanted, seen = wanted[at], hidden[at]
+        found, out = _softmax(seen @ classes.T, self.class_of[wanted])
+        if learn:
+            back, slope = out @ classes, out.T @ seen
+        ends = np.searchsorted(wanted, self.starts)
+        for k in np.flatnonzero(np.diff(ends)):
+            a, b, low, high = ends[k], ends[k + 1], self.starts[k], self.starts[k + 1]
+            if high - low == 1:
+                continue
+            logs, out = _softmax(seen[a:b] @ tokens[low:high].T, wanted[a:b] - low)
+            found[a:b] += logs
+            if learn:
+                back[a:b] += out @ tokens[low:high]
+                self._step(3, slice(low, high), out.T @ seen[a:b])
+        result = np.zeros(n)
+        result[at] = found
+        if learn:
+            into = np.zeros((n, HIDDEN), dtype=np.float32)
+            into[at] = back[:, :-1] * (1 - seen[:, :-1] ** 2)
+            slopes = np.zeros_like(vectors)
+            for k, part in zip(_OFFSETS, parts):
+                slopes[k:k + n] += into @ part
+            self._step(2, slice(None), slope)
+            self._step(1, slice(None), np.concatenate([into.T @ vectors[k:k + n] for k in _OFFSETS], axis=1))
+            order = np.argsort(row, kind="stable")
+            first = np.flatnonzero(np.diff(row[order], prepend=-1))
+            self._step(0, row[order[first]], np.add.reduceat(slopes[order], first))
+        return result
+
+    def token_logs(self, ids: np.ndarray, sizes: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Conditional log-probability of every token of texts with ``sizes`` tokens; with ``learn``, train on the way."""
+        row, places = self.stream(ids, sizes)
+        parts = [self.look(row[k:k + BATCH + 2 * NEAR], learn) for k in range(0, len(row) - 2 * NEAR, BATCH)]
+        return np.concatenate([np.zeros(0), *parts])[places - NEAR]
+
+
+def _train_round(encoded: DataFrame, network: Network, passes: int) -> None:
+    """Train copies of the network on the slices, one in each task, and average their changes.
+
+    A row of weights changes by the mean over the copies, each weighted by the
+    squared slopes it met there, so a rare token follows those that saw it.
+    """
+    held = encoded.sparkSession.sparkContext.broadcast(network)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = held.value
+        own = Network.__new__(Network)
+        own.__dict__.update(start.__dict__, weights=[w.copy() for w in start.weights], sums=[s.copy() for s in start.sums])
+        slices = ((ids.values.to_numpy(), sizes.values.to_numpy()) for batch in batches for ids, sizes in zip(*batch.columns))
+        if passes > 1:
+            slices = list(slices) * passes
+        for ids, sizes in slices:
+            own.token_logs(ids, sizes, learn=True)
+        for part, (w, s) in enumerate(zip(own.weights, own.sums)):
+            met = (s - start.sums[part])[:, None]
+            change = np.concatenate((met * (w - start.weights[part]), met * met, met), axis=1)
+            for at in range(0, len(w), _BLOCK_ROWS):
+                yield pa.RecordBatch.from_pydict({"part": [part], "at": [at], "change": [change[at:at + _BLOCK_ROWS].tobytes()]})
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(len(rows["change"].iloc[0]) // 4)
+        for change in rows["change"]:
+            total += np.frombuffer(change, dtype=np.float32)
+        return rows.head(1).assign(change=[total.astype(np.float32).tobytes()])
+
+    schema = "part long, at long, change binary"
+    for r in encoded.select("ids", "sizes").mapInArrow(train, schema).groupBy("part", "at").applyInPandas(add_up, schema).toLocalIterator():
+        w, s = network.weights[r["part"]], network.sums[r["part"]]
+        change = np.frombuffer(r["change"], dtype=np.float32).reshape(-1, w.shape[1] + 2)
+        mean = change[:, :-1] / np.maximum(change[:, -1:], 1e-30)
+        w[r["at"]:r["at"] + len(mean)] += mean[:, :-1]
+        s[r["at"]:r["at"] + len(mean)] += mean[:, -1]
+    held.destroy()
+
+
+def fit(encoded: DataFrame, tokenizer: str) -> Network:
+    """Train on every token of every document of ``encode``. What reaches the driver is bounded by the network's size."""
+    from tokenizers import Tokenizer
+
+    counts = token_totals(encoded, Tokenizer.from_file(tokenizer).get_vocab_size())
+    network, total = Network(counts), int(counts.sum())
+    rounds = [r["round"] for r in encoded.select("round").distinct().orderBy("round").collect()] if total else []
+    for number in rounds:
+        tasks = -(-total // (len(rounds) * SLICE_TOKENS))
+        _train_round(encoded.where(F.col("round") == number).coalesce(tasks), network, -(-FEWEST_TOKENS // total))
+    return network
+
+
+def pseudo_likelihood(encoded: DataFrame, network: Network, key: str = "doc_id") -> DataFrame:
+    """``key``, ``n_tokens``, ``log_likelihood`` (sum over the tokens) and ``per_token`` (its mean, null without tokens) of every document of ``encode``.
+
+    Repeated rows are each scored.
+    """
+    kind = encoded.schema["keys"].dataType.elementType.simpleString()
+    held = encoded.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in ta.blocks(batch.column(1)):
-                at, logs = held.value.word_logs(block)
-                n, total = np.bincount(at, minlength=len(block)), np.bincount(at, logs, minlength=len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
-                    names=[key, "n_words", "log_likelihood", "per_word"])
-
-    return docs.select(key, F.col(text).cast("string")).mapInArrow(score, f"`{key}` {kind}, n_words long, log_likelihood double, per_word double")
+            for keys, sizes, ids in zip(*batch.columns):
+                n = sizes.values.to_numpy()
+                total = np.bincount(np.repeat(np.arange(len(n)), n), held.value.token_logs(ids.values.to_numpy(), n), minlength=len(n))
+                yield pa.RecordBatch.from_arrays([keys.values, pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)],
+                                                 names=[key, "n_tokens", "log_likelihood", "per_token"])
+
+    return encoded.select("keys", "sizes", "ids").mapInArrow(score, f"`{key}` {kind}, n_tokens long, log_likelihood double, per_token double")

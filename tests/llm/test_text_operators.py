@@ -186,8 +186,36 @@ def test_words_in_order_are_likelier(spark, none):
     draw = random.Random(1)
     text = lambda: " ".join(f"{draw.choice(['the', 'a'])} {draw.choice(['cat', 'dog', 'cow'])} {draw.choice(['eats', 'sees'])}" for _ in range(30))
     docs = spark.createDataFrame([(k, text()) for k in range(200)] + [(900, None)], "doc_id long, text string")
-    model = pseudo_likelihood.fit(docs)
+    path, _ = tokenizer("word_bpe_49k.json")
+    encoded = pseudo_likelihood.encode(docs, path)
+    model = pseudo_likelihood.fit(encoded, path)
     mixed = docs.select("doc_id", F.concat_ws(" ", F.array_sort(F.split("text", " "))).alias("text"))
-    own, other = ({r.doc_id: r.per_word for r in pseudo_likelihood.pseudo_likelihood(d, model).collect()} for d in (docs, mixed))
+    own, other = ({r.doc_id: r.per_token for r in pseudo_likelihood.pseudo_likelihood(d, model).collect()}
+                  for d in (encoded, pseudo_likelihood.encode(mixed, path)))
     assert all(own[k] > other[k] for k in range(200)) and own[900] is None
-    assert pseudo_likelihood.pseudo_likelihood(none, model).count() == 0
+    empty = pseudo_likelihood.encode(none, path)
+    assert pseudo_likelihood.pseudo_likelihood(empty, pseudo_likelihood.fit(empty, path)).count() == 0
+
+
+def test_a_word_depends_on_words_further_away(spark):
+    draw = random.Random(2)
+    pairs = [("red", "fire"), ("blue", "water"), ("green", "grass"), ("white", "snow")]
+    text = lambda shift: " ".join(f"{pairs[k][0]} is {pairs[(k + shift) % 4][1]} and" for k in draw.choices(range(4), k=40))
+    docs = spark.createDataFrame([(k, text(0)) for k in range(200)], "doc_id long, text string")
+    path, _ = tokenizer("word_bpe_49k.json")
+    encoded = pseudo_likelihood.encode(docs, path)
+    model = pseudo_likelihood.fit(encoded, path)
+    swapped = pseudo_likelihood.encode(spark.createDataFrame([(k, text(1)) for k in range(200)], "doc_id long, text string"), path)
+    own, other = ([r.per_token for r in pseudo_likelihood.pseudo_likelihood(d, model).collect()] for d in (encoded, swapped))
+    assert min(own) > max(other) + 0.5
+
+
+def test_token_probabilities_add_up_to_one():
+    draw = np.random.default_rng(3)
+    network = pseudo_likelihood.Network(draw.integers(0, 50, 3000))
+    for _ in range(3):
+        network.token_logs(draw.integers(0, 3000, 5000), np.array([3000, 0, 2000]), learn=True)
+    texts = np.tile([5, 9, 700, 0, 8, 2, 1], (3000, 1))
+    texts[:, 3] = np.arange(3000)
+    logs = network.token_logs(texts.ravel(), np.full(3000, 7)).reshape(-1, 7)[:, 3]
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)

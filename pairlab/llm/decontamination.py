@@ -1,7 +1,9 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
-Texts become templates: numbers, units after them and names inside sentences
-turn into typed placeholders. Windows of a template are joined by their hash.
+Texts become templates: numbers, units after them and names turn into typed
+placeholders. A capital at the start of a sentence may be a name or not, so
+each text has one template for either reading, and its plain words as a third
+form. Windows of each form are joined by their hash.
 A match counts only if the placeholders stand for each other consistently
 along the whole passage, as they do when a question was asked again with other
 values.
@@ -10,6 +12,7 @@ values.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +36,18 @@ _WORD = ta.byte_set(bytes([*b"0123456789", *range(ord("A"), ord("Z") + 1), *rang
 _STOP = ta.byte_set(b".!?:\n")
 _units = ta.as_block(pa.array([" ".join(UNITS)]))
 _unit_hashes = np.sort(_hash(_units.data, *ta.words(_units)[1:]))
-_ROWS = "hash long, id long, at int, n int, slots array<long>"
+PLAIN, INNER_NAMES, ALL_NAMES = range(3)
+_ROWS = "hash long, form int, id long, at int, n int, slots array<long>"
 
 
 def template(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, type (0: as it is) and hash of every word; punctuation and case do not count."""
+    """Text number, types (0: as it is; a row for each form) and hash of every word."""
     data, inside = block.data, _WORD[block.data]
     if len(data) > 2:  # 3.5 and 1,000 are one word
         joint = ((data == ord(".")) | (data == ord(",")))[1:-1] & _DIGIT[data[:-2]] & _DIGIT[data[2:]]
         inside[1:-1] |= joint
     text, starts, ends = ta.runs(block, ~inside)
-    kind = np.zeros(len(text), dtype=np.int64)
+    kind = np.zeros((3, len(text)), dtype=np.int64)
     if not len(text):
         return text, kind, np.zeros(0, dtype=np.uint64)
     hashes = _hash(data, starts, ends)
@@ -52,10 +56,12 @@ def template(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inner = follows & np.concatenate(([False], stops[starts[1:]] == stops[ends[:-1]]))
     second = data[np.minimum(starts + 1, len(data) - 1)]
     capital = _UPPER[data[starts]] | (data[starts] == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-    kind[capital & inner] = NAME
-    kind[_DIGIT[data[starts]]] = NUMBER
+    kind[INNER_NAMES, capital & inner] = NAME
+    kind[ALL_NAMES, capital] = NAME
+    number = _DIGIT[data[starts]]
+    kind[INNER_NAMES:, number] = NUMBER
     found = _unit_hashes[np.minimum(np.searchsorted(_unit_hashes, hashes), len(_unit_hashes) - 1)] == hashes
-    kind[found & follows & np.concatenate(([False], kind[:-1] == NUMBER))] = UNIT
+    kind[INNER_NAMES:, found & follows & np.concatenate(([False], number[:-1]))] = UNIT
     return text, kind, hashes
 
 
@@ -65,14 +71,13 @@ def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in ta.blocks(batch.column(1)):
-                text, kind, hashes = template(block)
+                text, kinds, hashes = template(block)
                 count = np.bincount(text, minlength=len(block))
-                values = np.where(kind == 0, hashes, kind.astype(np.uint64))
-                typed = np.concatenate(([0], np.cumsum(kind != 0)))
-                slots = hashes[kind != 0].view(np.int64)
-                for size in sizes:
-                    first, found = ta.windows(values, text, size)
+                for form, size in product(range(len(kinds)), sizes):
+                    kind = kinds[form]
+                    first, found = ta.windows(np.where(kind == 0, hashes, kind.astype(np.uint64)), text, size)
                     found = found ^ np.uint64(size)
+                    typed = np.concatenate(([0], np.cumsum(kind != 0)))
                     told = 2 * (typed[first + size] - typed[first]) <= size
                     if whole and size < max(sizes):
                         told &= count[text[first]] == size
@@ -81,12 +86,13 @@ def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
                     first, found = first[told], found[told]
                     a, b = typed[first], typed[first + size]
                     ends = np.concatenate(([0], np.cumsum(b - a)))
-                    own = slots[np.repeat(a - ends[:-1], b - a) + np.arange(ends[-1])]
+                    own = hashes[kind != 0].view(np.int64)[np.repeat(a - ends[:-1], b - a) + np.arange(ends[-1])]
                     start = np.searchsorted(text, text[first])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(ids[text[first] + block.first]), pa.array((first - start).astype(np.int32)),
-                         pa.array(np.maximum(count[text[first]] - size + 1, 1).astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))],
-                        names=["hash", "id", "at", "n", "slots"])
+                        [pa.array(found.view(np.int64)), pa.array(np.full(len(first), form, dtype=np.int32)), pa.array(ids[text[first] + block.first]),
+                         pa.array((first - start).astype(np.int32)), pa.array(np.maximum(count[text[first]] - size + 1, 1).astype(np.int32)),
+                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))],
+                        names=["hash", "form", "id", "at", "n", "slots"])
     return windows
 
 
@@ -96,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     ``share`` is the part of the item's windows that the document holds in
     the item's order, at least ``min_share``; ``verbatim`` is false if
-    numbers, names or units differ. Items of fewer than ``window`` words match as
+    numbers, names or units differ. Punctuation and case do not count in verbatim copies. Items of fewer than ``window`` words match as
     a whole; below five words they are too common to tell anything. Null or
     empty texts and rows with a null id match nothing; repeated rows of either
     table give one result. Documents without a leak have no row.
@@ -107,15 +113,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     # Windows of less than the usual length are looked for only where some item is that short.
     sizes = {window} | {r["size"] for r in side(benchmark, item, item_text).mapInArrow(_lengths(window), "size int").distinct().collect()}
     found = side(docs, key, text).mapInArrow(_windows(tuple(sorted(sizes)), whole=False, bits=bits), _ROWS)
-    met = (found.select("hash", F.col("id").alias(key), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
-           .join(items.withColumnRenamed("id", item), "hash"))
+    met = (found.select("hash", "form", F.col("id").alias(key), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
+           .join(items.withColumnRenamed("id", item), ["hash", "form"]))
     pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots"))))
-    runs = met.groupBy(key, item, (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+    runs = met.groupBy(key, item, "form", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
         F.count_distinct("at").alias("matched"), F.max("n").alias("n"), pairs.alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.doc_slots")) == F.size("pairs"))
     same = F.forall("pairs", lambda p: p["slots"] == p["doc_slots"])
+    best = F.max(F.struct("share", "verbatim"))
     return (runs.where(one_to_one).select(key, item, (F.col("matched") / F.col("n")).alias("share"), same.alias("verbatim"))
-            .where(F.col("share") >= min_share).groupBy(key, item).agg(F.max("share").alias("share"), F.bool_or("verbatim").alias("verbatim")))
+            .where(F.col("share") >= min_share).groupBy(key, item).agg(best.alias("best")).select(key, item, "best.share", "best.verbatim"))
 
 
 def _lengths(window: int):

@@ -155,6 +155,18 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaks(spark, texts: list[str], item: str) -> dict[int, bool]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.verbatim for r in decontamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()}
+
+
+def test_leaks_with_names_at_the_start_of_sentences(spark):
+    asked = "Tom has 5 apples. Tom buys 3 more. How many apples does Tom have?"
+    texts = [asked.replace("Tom", "Anna"), asked.replace(".", ""), asked.lower(), "Anna has 5 apples. Jim buys 3 more. How many apples does Bob have?"]
+    assert leaks(spark, texts, asked) == {0: False, 1: True, 2: True}
+    assert leaks(spark, ["They asked, Where does the river end?"], "Where does the river end?") == {0: True}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>A title</title><script>var x = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<article><h1>A  title</h1><p>Fish &amp; chips are <b>good</b> food.<div class="ad">Buy now</div><p>They are eaten\nwith salt.</p></article>'

@@ -3,7 +3,8 @@
 Texts become templates: numbers, units after them and names turn into typed
 placeholders. A capital at the start of a sentence may be a name or not, so
 each text has one template for either reading, and its plain words as a third
-form. Windows of each form are joined by their hash.
+form. Windows of each form are joined by their hash; those of mostly
+placeholders tell too little and keep their plain words in every form.
 A match counts only if the placeholders stand for each other consistently
 along the whole passage, as they do when a question was asked again with other
 values.
@@ -73,18 +74,21 @@ def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
             for block in ta.blocks(batch.column(1)):
                 text, kinds, hashes = template(block)
                 count = np.bincount(text, minlength=len(block))
-                for form, size in product(range(len(kinds)), sizes):
+                for size, form in product(sizes, range(len(kinds))):
                     kind = kinds[form]
                     first, found = ta.windows(np.where(kind == 0, hashes, kind.astype(np.uint64)), text, size)
-                    found = found ^ np.uint64(size)
                     typed = np.concatenate(([0], np.cumsum(kind != 0)))
                     told = 2 * (typed[first + size] - typed[first]) <= size
+                    if form == PLAIN:
+                        plain = found
+                    found = np.where(told, found, plain) ^ np.uint64(size)
+                    used = np.ones(len(first), dtype=bool)
                     if whole and size < max(sizes):
-                        told &= count[text[first]] == size
+                        used &= count[text[first]] == size
                     if bits is not None:
-                        told &= may_hold(bits.value, found)
-                    first, found = first[told], found[told]
-                    a, b = typed[first], typed[first + size]
+                        used &= may_hold(bits.value, found)
+                    first, found, told = first[used], found[used], told[used]
+                    a, b = typed[first], np.where(told, typed[first + size], typed[first])
                     ends = np.concatenate(([0], np.cumsum(b - a)))
                     own = hashes[kind != 0].view(np.int64)[np.repeat(a - ends[:-1], b - a) + np.arange(ends[-1])]
                     start = np.searchsorted(text, text[first])

@@ -167,6 +167,12 @@ def test_leaks_with_names_at_the_start_of_sentences(spark):
     assert leaks(spark, ["They asked, Where does the river end?"], "Where does the river end?") == {0: True}
 
 
+def test_leaks_of_mostly_numbers_and_names(spark):
+    sums, names = "Add 12 and 7 and 30 and 5, 18, 44, 61, 9, 23, 4, 8.", "WHO WROTE THE SONG ABOUT THE RIVER AND THE OLD STONE BRIDGE?"
+    assert leaks(spark, [f"Task one. {sums} Done.", sums.replace("30", "31").replace("9", "6")], sums) == {0: True}
+    assert leaks(spark, [f"So: {names}", "WHO ATE THE CAKE ABOUT THE TIME AND THE OLD STONE FELL?"], names) == {0: True}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>A title</title><script>var x = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<article><h1>A  title</h1><p>Fish &amp; chips are <b>good</b> food.<div class="ad">Buy now</div><p>They are eaten\nwith salt.</p></article>'

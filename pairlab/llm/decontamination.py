@@ -17,13 +17,15 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairlab.llm import text_arrays as ta
 from pairlab.llm.bit_filter import bitmap_of, may_hold
 
 WINDOW, SHORTEST = 10, 5
+#: Items of fewer windows' lengths than this are looked for by short windows too, as one changed word breaks most long ones.
+FEW_WINDOWS = 3
 #: Units of measure that become a placeholder after a number.
 UNITS = ("mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds "
          "ml l liter liters litre litres second seconds minute minutes hour hours day days week weeks month months year years "
@@ -38,7 +40,7 @@ _STOP = ta.byte_set(b".!?:\n")
 _units = ta.as_block(pa.array([" ".join(UNITS)]))
 _unit_hashes = np.sort(_hash(_units.data, *ta.words(_units)[1:]))
 PLAIN, INNER_NAMES, ALL_NAMES = range(3)
-_ROWS = "hash long, form int, id long, at int, n int, slots array<long>"
+_ROWS = "hash long, form int, size int, id long, at int, n int, slots array<long>"
 
 
 def template(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,8 +68,13 @@ def template(block: ta.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, kind, hashes
 
 
+def _searched(count: np.ndarray, window: int, size: int) -> np.ndarray:
+    """Which items of ``count`` words are looked for by windows of ``size``, less than the usual ``window``."""
+    return (count == size) | (size == SHORTEST) & (count >= window) & (count < FEW_WINDOWS * window)
+
+
 def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
-    """Template windows of each text; ``whole``: texts shorter than the largest size give one window of their own length."""
+    """Template windows of each text; ``whole``: of the smaller sizes, only those by which an item is looked for."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -84,7 +91,7 @@ def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
                     found = np.where(told, found, plain) ^ np.uint64(size)
                     used = np.ones(len(first), dtype=bool)
                     if whole and size < max(sizes):
-                        used &= count[text[first]] == size
+                        used &= _searched(count[text[first]], max(sizes), size)
                     if bits is not None:
                         used &= may_hold(bits.value, found)
                     first, found, told = first[used], found[used], told[used]
@@ -93,10 +100,11 @@ def _windows(sizes: tuple[int, ...], whole: bool, bits=None):
                     own = hashes[kind != 0].view(np.int64)[np.repeat(a - ends[:-1], b - a) + np.arange(ends[-1])]
                     start = np.searchsorted(text, text[first])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.view(np.int64)), pa.array(np.full(len(first), form, dtype=np.int32)), pa.array(ids[text[first] + block.first]),
+                        [pa.array(found.view(np.int64)), pa.array(np.full(len(first), form, dtype=np.int32)),
+                         pa.array(np.full(len(first), size, dtype=np.int32)), pa.array(ids[text[first] + block.first]),
                          pa.array((first - start).astype(np.int32)), pa.array(np.maximum(count[text[first]] - size + 1, 1).astype(np.int32)),
                          pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))],
-                        names=["hash", "form", "id", "at", "n", "slots"])
+                        names=["hash", "form", "size", "id", "at", "n", "slots"])
     return windows
 
 
@@ -105,7 +113,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     """The benchmark items in each document: ``key``, ``item``, ``share`` and ``verbatim``.
 
     ``share`` is the part of the item's windows that the document holds in
-    the item's order, at least ``min_share``; ``verbatim`` is false if
+    the item's order, but for words put in or left out, at least ``min_share``; ``verbatim`` is false if
     numbers, names or units differ. Punctuation and case do not count in verbatim copies. Items of fewer than ``window`` words match as
     a whole; below five words they are too common to tell anything. Null or
     empty texts and rows with a null id match nothing; repeated rows of either
@@ -117,11 +125,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     # Windows of less than the usual length are looked for only where some item is that short.
     sizes = {window} | {r["size"] for r in side(benchmark, item, item_text).mapInArrow(_lengths(window), "size int").distinct().collect()}
     found = side(docs, key, text).mapInArrow(_windows(tuple(sorted(sizes)), whole=False, bits=bits), _ROWS)
-    met = (found.select("hash", "form", F.col("id").alias(key), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
-           .join(items.withColumnRenamed("id", item), ["hash", "form"]))
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots"))))
-    runs = met.groupBy(key, item, "form", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
-        F.count_distinct("at").alias("matched"), F.max("n").alias("n"), pairs.alias("pairs"))
+    met = (found.select("hash", "form", "size", F.col("id").alias(key), F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
+           .join(items.withColumnRenamed("id", item), ["hash", "form", "size"]))
+    runs = met.groupBy(key, item, "size", "form", (F.col("doc_at") - F.col("at")).alias("shift")).agg(
+        F.collect_set("at").alias("ats"), F.max("n").alias("n"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "doc_slots")))).alias("pairs"))
+    # A word put in or left out shifts the rest of the passage, so close shifts are one passage. A reading of the
+    # capitals or a shift that fits on its own counts even if the passage as a whole does not; short windows can miss
+    # the names that contradict each other, so they need all readings to agree.
+    by_shift = Window.partitionBy(key, item, "size").orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(by_shift) > (F.col("n") + F.col("size")) / 4
+    runs = runs.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("passage", F.sum("apart").over(by_shift))
+    none, reading = F.lit(None).cast("int"), F.when((F.col("size") == window) | (F.col("n") == 1), F.col("form")).alias("form")
+    levels = F.array_distinct(F.array(F.struct("passage", none.alias("form"), none.alias("shift")), F.struct("passage", reading, none.alias("shift")),
+                                      F.struct("passage", reading, "shift")))
+    joined = lambda column: F.array_distinct(F.flatten(F.collect_list(column)))
+    runs = runs.withColumn("level", F.explode(levels)).groupBy(key, item, "size", "level").agg(
+        F.size(joined("ats")).alias("matched"), F.max("n").alias("n"), joined("pairs").alias("pairs"))
     one_to_one = (F.size(F.array_distinct("pairs.slots")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.doc_slots")) == F.size("pairs"))
     same = F.forall("pairs", lambda p: p["slots"] == p["doc_slots"])
     best = F.max(F.struct("share", "verbatim"))
@@ -134,7 +153,7 @@ def _lengths(window: int):
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
                 count = np.bincount(template(block)[0], minlength=len(block))
-                yield pa.RecordBatch.from_arrays([pa.array(count[(count >= SHORTEST) & (count < window)].astype(np.int32))], names=["size"])
+                yield pa.RecordBatch.from_arrays([pa.array([size for size in range(SHORTEST, window) if _searched(count, window, size).any()], pa.int32())], names=["size"])
     return lengths
 
 

@@ -173,6 +173,14 @@ def test_leaks_of_mostly_numbers_and_names(spark):
     assert leaks(spark, [f"So: {names}", "WHO ATE THE CAKE ABOUT THE TIME AND THE OLD STONE FELL?"], names) == {0: True}
 
 
+def test_leaks_with_a_word_changed_or_put_in(spark):
+    short = "why does the moon look larger when it stands close to the horizon at night"
+    long = "a farmer wants to fence a field beside a straight river and needs no fence along the water so which shape gives the largest field"
+    put_in = lambda text: " ".join([*text.split()[:len(text.split()) // 2], "really", *text.split()[len(text.split()) // 2:]])
+    assert leaks(spark, [short.replace("when", "if"), put_in(short), "the moon does look larger at night"], short) == {0: True, 1: True}
+    assert leaks(spark, [put_in(long), long.replace("river", "road")], long) == {0: True, 1: True}
+
+
 def test_main_text(spark):
     page = ('<html><head><title>A title</title><script>var x = "<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<article><h1>A  title</h1><p>Fish &amp; chips are <b>good</b> food.<div class="ad">Buy now</div><p>They are eaten\nwith salt.</p></article>'

@@ -23,6 +23,7 @@ SYMBOLS = b"#*$%&|<>"
 _IS_SYMBOL = ta.byte_set(SYMBOLS)
 _IS_UPPER = ta.byte_set(bytes(range(ord("A"), ord("Z") + 1)))
 _IS_LOWER = ta.byte_set(bytes(range(ord("a"), ord("z") + 1)))
+_IS_LETTER = ~(ta.IS_SPACE | ta.IS_CONTINUATION)
 _hash = ta.SpanHash()
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
@@ -52,14 +53,19 @@ def repeated_words(block: ta.Block) -> np.ndarray:
     return np.bincount(text[covered], minlength=len(block))
 
 
-def repeated_lines(block: ta.Block) -> np.ndarray:
-    """Lines of each text that hold a word and equal an earlier line."""
+def _repeats(block: ta.Block) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and characters, without white space, of every line that holds a word and equals an earlier line."""
     text, starts, ends = ta.lines(block)
-    filled = np.concatenate(([0], np.cumsum(~ta.IS_SPACE[block.data])))
+    filled = np.concatenate(([0], np.cumsum(_IS_LETTER[block.data])))
     full = filled[ends] > filled[starts]
     text, starts, ends = text[full], starts[full], ends[full]
     again = ta.seen_before(ta.within(_hash(block.data, starts, ends), text))
-    return np.bincount(text[again], minlength=len(block))
+    return text[again], (filled[ends] - filled[starts])[again]
+
+
+def repeated_lines(block: ta.Block) -> np.ndarray:
+    """Lines of each text that hold a word and equal an earlier line."""
+    return np.bincount(_repeats(block)[0], minlength=len(block))
 
 
 def _symbols(block: ta.Block) -> np.ndarray:
@@ -72,7 +78,9 @@ def _capitals(block: ta.Block) -> np.ndarray:
 
 
 def _same_lines(block: ta.Block) -> np.ndarray:
-    return 10 * repeated_lines(block) > 3 * (block.per_text(block.data == 10) + 1)
+    text, chars = _repeats(block)
+    repeated = np.bincount(text, chars, minlength=len(block))
+    return (np.bincount(text, minlength=len(block)) > 1) & (10 * repeated > 3 * block.per_text(_IS_LETTER[block.data]))
 
 
 #: Too short, or mostly made of repeated three-word windows.
@@ -80,7 +88,8 @@ BASE_RULES = (
     Rule("few words", lambda b: count_words(b) < FEWEST_WORDS),
     Rule("repeated windows", lambda b: 100 * repeated_words(b) > MOST_REPEATED_PERCENT * count_words(b)),
 )
-#: More than one symbol in ten words, three tenths of the letters capitals, or three tenths of the lines repeated.
+#: More than one symbol in ten words, three tenths of the letters capitals, or three tenths of the
+#: characters in repeated lines. A single repeated line says little about a text and is left to the removal of lines.
 SHAPE_RULES = (
     Rule("symbols", _symbols),
     Rule("capitals", _capitals),
@@ -159,9 +168,8 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for block in ta.blocks(batch.column(1)):
                 n, again = count_words(block), repeated_words(block)
-                letters = ~(ta.IS_SPACE | ta.IS_CONTINUATION)
                 failed = (n < FEWEST_WORDS) | (100 * again > MOST_REPEATED_PERCENT * n)
-                values = [n, block.per_text(letters[block.data]), block.per_text(_IS_SYMBOL[block.data]),
+                values = [n, block.per_text(_IS_LETTER[block.data]), block.per_text(_IS_SYMBOL[block.data]),
                           repeated_lines(block), again, failed, cascade(block, chain, ~failed)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), *map(pa.array, values)],

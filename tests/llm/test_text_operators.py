@@ -11,11 +11,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pairlab.llm import (decontamination, licences, line_dedup, main_text, near_duplicates, packing, pseudo_likelihood,
-                         quality_classifier, quality_rules, token_counts)
+                         quality_classifier, quality_rules, text_arrays, token_counts)
 from pairlab.llm.components import components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +75,14 @@ def test_quality_report(docs, none, rows):
     assert quality_rules.quality_report(none).count() == 0
 
 
+def test_one_repeated_line_is_no_bad_text():
+    draw = random.Random(6)
+    first, second, third = (sentence(draw, 40) for _ in range(3))
+    texts = [f"{first}\n{second}\nRead on\nRead on", f"Read on\n{first}\nRead on", "\n".join(["Read on"] * 5 + [first, second, third]),
+             f"{first}\n{second}\n{third}\n{first}\n{second}"]
+    assert quality_rules.cascade(text_arrays.as_block(pa.array(texts)), quality_rules.SHAPE_RULES).tolist() == [True, True, True, False]
+
+
 def test_shared_lines(docs, none, rows):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)

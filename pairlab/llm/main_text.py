@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,41 +25,85 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that are never part of an article.
 ASIDE_TAGS = frozenset("nav aside form footer menu button select dialog".split())
-#: Words in an element's class, id or role that mark it as no part of an article.
+#: Whole names in an element's class, id or role that mark it as no part of an article.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie footer menu nav navigation "
-    "newsletter notice promo related share sidebar social sponsored subscribe".split())
+    "newsletter notice promo related share sidebar social sponsored subscribe ad-banner ad-container ad-slot comment-form comment-list "
+    "comments-area cookie-banner cookie-notice main-menu main-nav nav-menu navbar page-footer related-articles related-posts share-buttons "
+    "sharing side-bar site-footer site-nav social-links social-share widget-area contentinfo complementary".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Tags that do not end a block of text.
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Elements whose end tag may be missing, by the tags that end them; other blocks end a paragraph.
+ENDED_BY = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"),
+            "tr": ("tr", "td", "th", "p"), "option": ("option",)}
 #: Used where no page marks its article.
 PLAIN_WEIGHTS = {"#word": 0.5, "p": 1.0, "br": 0.0, "b": 0.0, "h1": 1.0, "h2": 1.0}
 OTHER_TAG = -4.0
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Kind, content and an aside mark of each part: ``#text``, or a tag name with ``/`` before end tags."""
-    skip, depth = "", 0
+def _implied_end(opened: list[tuple[str, int, bool]], tag: str) -> int:
+    """How many open elements stay open when ``tag`` starts, as list items, cells and paragraphs may lack an end tag."""
+    ends, left = ENDED_BY.get(tag, ("p",)), len(opened)
+    for k in range(len(opened) - 1, -1, -1):
+        if opened[k][0] in ends:
+            left = k
+        elif opened[k][0] not in INLINE_TAGS:
+            break
+    return left
+
+
+def tokens(page: str) -> list[tuple[str, str, bool]]:
+    """Kind, content and an aside mark of each part: ``#text``, or a tag name with ``/`` before end tags.
+
+    An aside ends with its own end tag or with the element around it. One that
+    holds the page's main element, or else its longest article, is none.
+    """
+    found, opened, count = [], [], Counter()
+    asides, articles, chars = [], [], [0]
+
+    def close(left: int, end: int) -> None:
+        while len(opened) > left:
+            tag, start, aside = opened.pop()
+            count[tag] -= 1
+            if aside:
+                asides.append((start, end))
+            if tag in ARTICLE_TAGS:
+                articles.append((tag == "main", chars[end] - chars[start], start, end))
+
     for m in _TOKEN.finditer(page):
         if (tag := m["tag"]) is None:
             if m["text"] is not None:
-                yield "#text", m["text"], bool(skip)
-            continue
-        tag, end = tag.lower(), bool(m["end"])
-        if skip:
-            if tag == skip:
-                depth += -1 if end else 1
-                if not depth:
-                    skip = ""
-            yield "/" * end + tag, "", True
+                found.append(("#text", m["text"]))
+                chars.append(chars[-1] + len(m["text"]))
             continue
-        if not end and tag not in VOID_TAGS and tag not in ("html", "body"):
-            names = {w for found in _NAMES.findall(m["rest"]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-            if tag in ASIDE_TAGS or names & ASIDE_NAMES:
-                skip, depth = tag, 1
-        yield "/" * end + tag, "", bool(skip)
+        tag = tag.lower()
+        if m["end"]:
+            if count[tag]:
+                at = next(k for k in range(len(opened) - 1, -1, -1) if opened[k][0] == tag)
+                close(at + 1, len(found))
+                found.append(("/" + tag, ""))
+                chars.append(chars[-1])
+                close(at, len(found))
+                continue
+        elif tag not in VOID_TAGS:
+            if tag not in INLINE_TAGS:
+                close(_implied_end(opened, tag), len(found))
+            names = {w for own in _NAMES.findall(m["rest"]) for w in "".join(own).lower().split()}
+            opened.append((tag, len(found), tag not in ("html", "body") and (tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES))))
+            count[tag] += 1
+        found.append(("/" * bool(m["end"]) + tag, ""))
+        chars.append(chars[-1])
+    close(0, len(found))
+    first, last = max(articles)[2:] if articles else (-1, -1)
+    depth = [0] * (len(found) + 1)
+    for start, end in asides:
+        if not start <= first < last <= end:
+            depth[start] += 1
+            depth[end] -= 1
+    return [(kind, text, inside > 0) for (kind, text), inside in zip(found, accumulate(depth))]
 
 
 def count_sides(page: str) -> tuple[Counter, Counter] | None:
@@ -110,7 +155,7 @@ def best_stretch(weights: np.ndarray) -> tuple[int, int]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best stretch, joined by an empty line."""
-    found = list(tokens(page))
+    found = tokens(page)
     word = weights.get("#word", PLAIN_WEIGHTS["#word"])
     # What will be cut out weighs nothing, so that a notice does not split an article.
     values = np.array([0.0 if aside else word * len(text.split()) if kind == "#text" else weights.get(kind, OTHER_TAG)

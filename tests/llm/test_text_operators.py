@@ -200,6 +200,15 @@ def test_main_text(spark):
     assert [got[k].text for k in (2, 3, 4)] == ["", "", ""]
 
 
+def test_main_text_in_wrappers_with_telling_names():
+    story = "<h1>Bread</h1><p>Mix the flour with water and let it rest for a day.</p>"
+    text = "Bread\n\nMix the flour with water and let it rest for a day."
+    for page in (f'<div class="content has-sidebar">{story}</div>', f'<article class="post comment-open">{story}</article>',
+                 f'<form id="menu"><main>{story}</main></form>', f'<ul><li class="menu">Home</ul><div>{story}</div>',
+                 f'<ul><li class="menu">Home<li class="menu">News</ul><article>{story}</article><div id="comments"><article>I disagree</article></div>'):
+        assert main_text.main_text(page, {**main_text.PLAIN_WEIGHTS, **dict.fromkeys(("ul", "/ul", "li", "div", "/div", "/p", "/h1"), 0.0)}) == text
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("a/b/c/y.txt", None), ("a/b/z.txt", "intro\nThis work is licensed under the GNU General Public License, version 3.\nmore"), ("q.txt", "a driving licence")]

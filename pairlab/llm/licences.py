@@ -1,12 +1,15 @@
 """Licences of files, from notices in their text and from licence files above them.
 
-Lines that speak of licensing are compared with licence templates by the
-cosine of their TF-IDF vectors. A file without a notice of its own takes the
+Whole licence files and the comments at the head of other files are compared
+with full licence texts and standard headers by the cosine of their TF-IDF
+vectors, as are single lines that speak of licensing. A file without a notice of its own takes the
 licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,24 +27,59 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
+_GNU_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0}General Public License as published by "
+    "the Free Software Foundation; either version {1} of the License, or (at your option) any later version. This program is distributed in the hope "
+    "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+    "the GNU {0}General Public License for more details. You should have received a copy of the GNU {0}General Public License along with this program.")
+#: What stands at the head of source files.
+HEADERS = {
+    "GPL-2.0": _GNU_HEADER.format("", "2"), "GPL-3.0": _GNU_HEADER.format("", "3"),
+    "LGPL-2.1": _GNU_HEADER.format("Lesser ", "2.1"), "LGPL-3.0": _GNU_HEADER.format("Lesser ", "3"),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may "
+                  "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                  "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express "
+                  "or implied. See the License for the specific language governing permissions and limitations under the License.",
+}
 SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|copyright|permission is hereby|public domain|spdx"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
+COMMENT_LINE = r"^\s*($|#|//|\*|--|;|%)"
 ALIKE = 0.6
 
 
+def all_templates() -> dict[str, list[str]]:
+    """Notices, headers and full texts by SPDX identifier."""
+    found = {name: list(lines) for name, lines in TEMPLATES.items()}
+    for name, header in HEADERS.items():
+        found.setdefault(name, []).append(header)
+    for file in package_files("pairlab.llm").joinpath("licence_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return found
+
+
+def _document(path: Column, text: Column) -> Column:
+    """The whole of a licence file, or the comment at the head of another file."""
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: ~line.rlike(COMMENT_LINE)), True)
+    head = F.when(text.rlike(r"\A\s*/\*"), F.substring_index(text, "*/", 1)).when(text.rlike(r"\A\s*<!--"), F.substring_index(text, "-->", 1)).when(
+        code > 0, F.array_join(F.slice(lines, F.lit(1), F.greatest(code - 1, F.lit(0)).cast("int")), "\n")).otherwise(text)
+    return F.when(path.rlike(LICENCE_FILE), text).otherwise(head)
+
+
 def _terms(line: Column) -> Column:
     """Lower-case words; numbers keep their points and licence names their hyphens."""
     return F.regexp_extract_all(F.lower(line), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
 
 
-def notices(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+def notices(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] | None = None) -> DataFrame:
     """The best licence notice of each file: ``path``, ``licence`` and ``alike`` (cosine, at least 0.6).
 
-    Every line of the whole text counts. Ties go to the licence that comes
+    A licence file or head comment that is alike as a whole decides; else
+    every line of the whole text counts. Ties go to the licence that comes
     first by name.
     """
     spark = files.sparkSession
-    rows = [(name, k, line) for name, lines in templates.items() for k, line in enumerate(lines)]
+    rows = [(name, k, line) for name, lines in (templates or all_templates()).items() for k, line in enumerate(lines)]
     known = spark.createDataFrame(rows, "licence string, notice int, line string")
     words = known.select("licence", "notice", F.explode(_terms(F.col("line"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
     idf = words.groupBy("term").agg(F.log(1 + len(rows) / F.count("*")).alias("idf"))
@@ -50,19 +88,21 @@ def notices(files: DataFrame, path: str = "path", text: str = "text", templates:
     vectors = weights.join(norms, ["licence", "notice"]).groupBy("term").agg(
         F.first("idf").alias("idf"), F.collect_list(F.struct("licence", "notice", (F.col("w") / F.col("norm")).alias("w"))).alias("in_templates"))
 
-    lines = (files.where(F.col(text).rlike(SPEAKS_OF_LICENCES)).select(path, F.explode(F.split(text, "\n")).alias("line"))
-             .where(F.col("line").rlike(SPEAKS_OF_LICENCES)).groupBy("line").agg(F.count("*").alias("files")).select("line"))
+    speaking = files.where(F.col(text).rlike(SPEAKS_OF_LICENCES))
+    single = speaking.select(path, F.lit(False).alias("whole"), F.explode(F.split(text, "\n")).alias("line"))
+    whole = speaking.select(path, F.lit(True).alias("whole"), _document(F.col(path), F.col(text)).alias("line"))
+    own = single.unionByName(whole).where(F.col("line").rlike(SPEAKS_OF_LICENCES)).withColumn("digest", F.md5("line"))
+    lines = own.groupBy("digest").agg(F.first("line").alias("line"))
     # Equal lines are compared once; each template has a bounded number of words.
-    terms = lines.select("line", F.explode(_terms(F.col("line"))).alias("term")).groupBy("line", "term").agg(F.count("*").alias("tf"))
+    terms = lines.select("digest", F.explode(_terms(F.col("line"))).alias("term")).groupBy("digest", "term").agg(F.count("*").alias("tf"))
     met = terms.join(F.broadcast(vectors), "term", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.log(F.lit(1.0 + len(rows)))))
-    lengths = met.groupBy("line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    dots = (met.where("in_templates is not null").select("line", "w", F.explode("in_templates").alias("t"))
-            .groupBy("line", "t.licence", "t.notice").agg(F.sum(F.col("w") * F.col("t.w")).alias("dot")))
-    best = (dots.join(lengths, "line").withColumn("alike", F.round(F.col("dot") / F.col("length"), 6)).where(F.col("alike") >= ALIKE)
-            .groupBy("line").agg(F.max("alike").alias("alike"), F.min_by("licence", F.struct(-F.col("alike"), "licence")).alias("licence")))
-    own = files.where(F.col(text).rlike(SPEAKS_OF_LICENCES)).select(path, F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike(SPEAKS_OF_LICENCES))
-    return own.join(best, "line").groupBy(path).agg(
-        F.min_by("licence", F.struct(-F.col("alike"), "licence")).alias("licence"), F.max("alike").alias("alike"))
+    lengths = met.groupBy("digest").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    dots = (met.where("in_templates is not null").select("digest", "w", F.explode("in_templates").alias("t"))
+            .groupBy("digest", "t.licence", "t.notice").agg(F.sum(F.col("w") * F.col("t.w")).alias("dot")))
+    best = (dots.join(lengths, "digest").withColumn("alike", F.round(F.col("dot") / F.col("length"), 6)).where(F.col("alike") >= ALIKE)
+            .groupBy("digest").agg(F.max("alike").alias("alike"), F.min_by("licence", F.struct(-F.col("alike"), "licence")).alias("licence")))
+    first = F.struct(~F.col("whole"), -F.col("alike"), "licence")
+    return own.select(path, "whole", "digest").join(best, "digest").groupBy(path).agg(F.min_by("licence", first).alias("licence"), F.min_by("alike", first).alias("alike"))
 
 
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:

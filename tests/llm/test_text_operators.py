@@ -7,6 +7,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -217,6 +218,15 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                    "a/b/z.txt": ("GPL-3.0", None), "q.txt": (None, None)}
 
 
+def test_whole_licence_texts_and_wrapped_headers(spark):
+    texts = {name: own[-1] for name, own in licences.all_templates().items() if len(own[-1]) > 600}
+    wrapped = "\n".join(f"# {line}" for line in textwrap.wrap(licences.HEADERS["GPL-2.0"], 60))
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Person\n\n{own}") for name, own in texts.items()]
+    files += [("src/a.py", f"{wrapped}\nimport os\n"), ("src/b.c", f"/* Copyright 2020\n{texts['ISC']}*/\nint x;"), ("GPL-2.0/c.py", "x = 1")]
+    got = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{name}/LICENSE": name for name in texts} | {"src/a.py": "GPL-2.0", "src/b.c": "ISC", "GPL-2.0/c.py": "GPL-2.0"}
+
+
 def test_classifier_on_held_out_labels(spark, sf001, none):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = quality_classifier.fit(docs, labels)

@@ -1,7 +1,7 @@
 """Words, lines and their hashes of a whole Arrow batch of texts at once.
 
-Texts stay the UTF-8 bytes that Arrow holds. A block is a run of texts of a
-few megabytes, so the arrays made for it stay small whatever the batch size;
+Texts stay the UTF-8 bytes that Arrow holds. A block is a run of texts of
+about a megabyte, so the arrays made for it stay small whatever the batch size;
 one longer text makes a block of its own.
 """
 
@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
-_SEGMENT = 1 << 20
+BLOCK_BYTES = 1 << 20
+_PIECE = 1 << 16
 _U64 = np.uint64
 
 
@@ -123,22 +123,38 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U64(31))
 
 
+def _powers(base: int) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.concatenate((np.ones(1, dtype=_U64), np.cumprod(np.full(_PIECE, _U64(base)))))
+
+
+_BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse modulo 2**64
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
 class SpanHash:
-    """64-bit hashes of byte spans: a polynomial in an odd base over random byte weights, then mixed."""
+    """64-bit hashes of byte spans: a polynomial in one odd base over random byte weights, then mixed.
+
+    Bytes are summed up in pieces of 64 KB, so the memory that a hash takes
+    does not depend on the length of a span.
+    """
 
     def __init__(self, seed: int = 0, lower: bool = False):
-        raw = np.random.PCG64(1000 + seed).random_raw(257)
-        self.weights = raw[:256][LOWER] if lower else raw[:256]
-        base = int(raw[256]) | 1
-        self._base, self._inverse = _U64(base), _U64(pow(base, -1, 1 << 64))
-        self._powers(1)
-
-    def _powers(self, n: int) -> None:
-        """Tables for spans of up to ``n`` bytes; they grow on demand, so importing a module that hashes costs no memory."""
-        with np.errstate(over="ignore"):
-            one = np.ones(1, dtype=_U64)
-            self.up = np.concatenate((one, np.cumprod(np.full(n, self._base))))
-            self.down = np.concatenate((one, np.cumprod(np.full(n, self._inverse))))
+        raw = np.random.PCG64(1000 + seed).random_raw(256)
+        self.weights = raw[LOWER] if lower else raw
+
+    def _sums(self, piece: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(piece) + 1, dtype=_U64)
+        np.cumsum(self.weights[piece] * _UP[:len(piece)], out=sums[1:])
+        return sums
+
+    def _long(self, span: np.ndarray) -> np.uint64:
+        """The polynomial of a span of more than one piece."""
+        total, step, shift = 0, pow(_BASE, _PIECE, 1 << 64), 1
+        for at in range(0, len(span), _PIECE):
+            total += int(self._sums(span[at:at + _PIECE])[-1]) * shift
+            shift = shift * step % (1 << 64)
+        return _U64(total % (1 << 64))
 
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hash ``data[starts[i]:ends[i]]`` for ascending spans that do not overlap."""
@@ -147,13 +163,14 @@ class SpanHash:
         with np.errstate(over="ignore"):
             while at < len(starts):
                 low = starts[at]
-                to = max(int(np.searchsorted(ends, low + _SEGMENT, side="right")), at + 1)
-                if (high := ends[to - 1]) - low >= len(self.up):
-                    self._powers(1 << int(high - low).bit_length())
-                sums = np.zeros(high - low + 1, dtype=_U64)
-                np.cumsum(self.weights[data[low:high]] * self.up[:high - low], out=sums[1:])
+                to = int(np.searchsorted(ends, low + _PIECE, side="right"))
+                if to <= at:
+                    out[at] = mix(self._long(data[low:ends[at]]) + _U64(ends[at] - low))
+                    at += 1
+                    continue
+                sums = self._sums(data[low:ends[to - 1]])
                 s, e = starts[at:to] - low, ends[at:to] - low
-                out[at:to] = mix((sums[e] - sums[s]) * self.down[s] + (e - s).astype(_U64))
+                out[at:to] = mix((sums[e] - sums[s]) * _DOWN[s] + (e - s).astype(_U64))
                 at = to
         return out
 

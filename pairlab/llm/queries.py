@@ -15,6 +15,7 @@ from pairlab.llm import packing as pk
 from pairlab.llm import pseudo_likelihood as pl
 from pairlab.llm import quality_classifier as qc
 from pairlab.llm import quality_rules as qr
+from pairlab.llm import simhash as sh
 from pairlab.llm import token_counts as tc
 from pairlab.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
     tokenizer = tokenizer_file("word_bpe_49k.json")
     encoded = pl.encode(read_table(spark, root, "documents"), tokenizer)
     return pl.pseudo_likelihood(encoded, pl.fit(encoded, tokenizer))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The 64-bit fingerprint of every document, and its group of fingerprints that differ in four bits at most."""
+    return sh.fingerprint_groups(read_table(spark, root, "documents"))

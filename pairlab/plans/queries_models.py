@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlab.functions.labels import run_name
+from pairlab.operators import cohort as co
 from pairlab.operators import models
+from pairlab.operators import pairs as pr
 from pairlab.operators import runs as ru
 from pairlab.operators import scaling as scl
 from pairlab.operators import scores as sc
@@ -30,6 +34,7 @@ from pairlab.sources.tables import load_inputs
 
 TOP_N = 6
 K = 5
+SCORING_TREES = 30
 
 
 def prepared(spark: SparkSession, root: str, response_type: str = "reg") -> tuple[DataFrame, list[str], str]:
@@ -147,3 +152,52 @@ def run_cv_experiment(spark: SparkSession, root: str, model_name: str = "lgb_reg
     sc.regression_scores(_predictions(spark, f"{work}/predictions", run_id)).write.parquet(f"{work}/scores")
     ru.run_params(args).write.parquet(f"{work}/params")
     return spark.read.parquet(f"{work}/scores")
+
+
+def _scorer(spark: SparkSession, root: str) -> tuple[Model, DataFrame, DataFrame, DataFrame, list[int]]:
+    """A model trained on the whole training table, to score cells and drugs
+    outside it: the model as stored, the training rows with a target, and all
+    cells and drugs with features on its scale, with the features' numbers."""
+    inputs = load_inputs(spark, root)
+    data, _, work = prepared(spark, root)
+    train = data.where(F.col("y").isNotNull() & ~F.isnan("y"))
+    path = f"{work}/scorer"
+    models.fit(models.regressor("lgb_reg", SCORING_TREES), train).save(path)
+    sizes = [len(gene_columns(inputs.cell_rnaseq)), len(descriptor_columns(inputs.drug_descriptors))]
+    stats = spark.read.parquet(f"{work}/scaler")
+    return (GBTRegressionModel.load(path), train, pr.scaled_cells(inputs.cell_rnaseq, stats, sizes),
+            pr.scaled_drugs(inputs.drug_descriptors, stats, sizes), sizes)
+
+
+def predict_untested_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted response of every cohort cell to every cohort drug it was
+    never tested on, the strongest (lowest) first for each cell."""
+    inputs = load_inputs(spark, root)
+    chosen = b.choose_cohort(inputs, TOP_N)
+    model, _, cells, drugs, sizes = _scorer(spark, root)
+    cells = materialize(chosen.cells.where("cell is not null").join(cells, "cell", "left"), "cohort-cells")
+    drugs = materialize(chosen.drugs.join(drugs, "drug", "left"), "cohort-drugs")
+    tested = chosen.pairs.join(cells, "cell", "left_semi").select("cell", "drug")
+    rows = pr.with_input(pr.untested_pairs(cells, drugs, tested), sizes)
+    scored = models.predict(model, rows, ("cell", "drug")).withColumnRenamed("y_pred", "predicted_auc")
+    rank = F.rank().over(Window.partitionBy("cell").orderBy("predicted_auc"))
+    return scored.withColumn("cell_rank", rank.cast("bigint"))
+
+
+def transfer_to_other_types(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of the six top cancer types predicts every other type,
+    beside the error of always predicting the mean training response."""
+    inputs = load_inputs(spark, root)
+    chosen = b.choose_cohort(inputs, TOP_N)
+    model, train, cells, drugs, sizes = _scorer(spark, root)
+    types = inputs.cancer_types.where("cancer_type is not null").distinct().join(chosen.cells, "cell", "left_anti")
+    outside = (co.valid_responses(inputs.response).where(F.col("auc").isNotNull() & ~F.isnan("auc"))
+               .join(inputs.drug_allow, "drug", "left_semi").join(types, "cell", "left_semi").select("cell", "drug", "auc").distinct())
+    rows = pr.with_input(outside.join(cells, "cell", "left").join(drugs, "drug", "left"), sizes)
+    scored = models.predict(model, rows, ("cell", F.col("auc").alias("y_true")))
+    scored = materialize(scored.join(types, "cell"), "scored-responses")
+    scores = sc.regression_scores(scored, ["cancer_type"], median=False)
+    always = train.agg(F.avg("y")).first()[0]
+    extra = scored.groupBy("cancer_type").agg(
+        F.count_distinct("cell").alias("n_cells"), F.avg(F.abs(F.col("y_true") - F.lit(always))).alias("baseline_mae"))
+    return scores.join(extra, "cancer_type").select("cancer_type", F.col("n").alias("n_rows"), "n_cells", "r2", "mae", "baseline_mae")

@@ -45,11 +45,6 @@ def binarize(c: Column, threshold: float = 0.5) -> Column:
     return F.when(c < F.lit(threshold), F.lit(0)).otherwise(F.lit(1)).cast("int")
 
 
-def argmax_class(values: Column) -> Column:
-    """0-based index of the first maximum of an array (class probabilities or one-hot)."""
-    return (F.array_position(values, F.array_max(values)) - F.lit(1)).cast("int")
-
-
 def _strip_zeros(text: Column) -> Column:
     """Drop trailing zeros after a decimal point, and the point if nothing follows."""
     return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")

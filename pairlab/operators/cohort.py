@@ -26,15 +26,6 @@ def distinct_pairs(response: DataFrame) -> DataFrame:
     return valid_responses(response).groupBy("cell", "drug").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def typed_pairs(cancer_types: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every type-map row left-joined to the tested pairs of its cell.
-
-    An untested cell keeps one row with a null drug; a tested cell missing
-    from the map is lost.  Columns: cell, cancer_type, drug.
-    """
-    return cancer_types.select("cell", "cancer_type").join(pairs.select("cell", "drug"), "cell", "left")
-
-
 def tested_drugs_per_cell(pairs: DataFrame) -> DataFrame:
     """Number of distinct drugs tested on each cell (one row per tested cell)."""
     return pairs.groupBy("cell").agg(F.count(F.lit(1)).alias("n_drugs"))
@@ -43,9 +34,9 @@ def tested_drugs_per_cell(pairs: DataFrame) -> DataFrame:
 def pairs_per_type(cancer_types: DataFrame, pairs: DataFrame) -> DataFrame:
     """Typed-row counts per non-null cancer type.
 
-    Equals counting the rows of :func:`typed_pairs` per type, but joins the
-    small type map to per-cell pair counts instead of to the pairs themselves,
-    so the fact-sized join never happens.  An untested cell counts 1, a cell
+    Equals counting, per type, the rows of the type map left-joined to the
+    tested pairs, but joins the small map to per-cell pair counts instead, so
+    the fact-sized join never happens.  An untested cell counts 1, a cell
     listed twice counts twice.  Columns: cancer_type, n_pairs, n_cells,
     n_untested.
     """

@@ -187,7 +187,7 @@ def response_rules(response: DataFrame) -> DataFrame:
         ("null_auc", F.col("auc").isNull()),
         ("cell_blank", cell != F.trim(cell)),
         ("cell_case", F.trim(cell) != F.upper(F.trim(cell))),
-        ("auc_range", (F.col("auc") < lo) | (F.col("auc") > hi)),
+        ("auc_range", ~F.isnan("auc") & ((F.col("auc") < lo) | (F.col("auc") > hi))),
         ("nan_measure", any_nan),
         ("duplicate_line", F.col("_copy") > 1),
         ("late", days_between(F.col("loaded_at"), F.col("screened_at")) > LATE_DAYS),

@@ -96,6 +96,13 @@ def kfold_split(df: DataFrame, k: int = 5, id_col: str = "row_id") -> DataFrame:
     return consecutive_folds(df, [F.col(id_col)], k)
 
 
+def numbered_folds(df: DataFrame, k: int = 5, id_col: str = "row_id") -> DataFrame:
+    """The folds of :func:`kfold_split` for ids that are exactly 0..n-1, without
+    sorting them.  Columns: id, fold."""
+    n = row_count(df)
+    return df.select(id_col, F.coalesce(_check_folds(k, n), fold_of(F.col(id_col), n, k)).alias("fold"))
+
+
 def group_holdout_split(df: DataFrame, group: str = "cell", size: float = 0.2, seed: int = 0,
                         id_col: str = "row_id") -> DataFrame:
     """Exactly ``ceil(size * g)`` random groups have all their rows in ``te``."""
@@ -108,38 +115,54 @@ def group_holdout_split(df: DataFrame, group: str = "cell", size: float = 0.2, s
         id_col, group, F.coalesce(F.col("_role"), F.lit("tr")).alias("role"))
 
 
-def _greedy_folds(k: int):
-    import heapq
-
-    import pandas as pd
+def _taken(loads: Sequence[int], size: int, groups: int) -> list[int]:
+    """How many of ``groups`` groups of ``size`` rows each fold takes, if every
+    one goes to the fold with the fewest rows (the first of several)."""
+    def below(level: int) -> list[int]:
+        return [max(0, -((load - level) // size)) for load in loads]
 
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["n_rows", "grp"], ascending=[False, True], kind="mergesort")
-        heap = [(0, f) for f in range(k)]
-        folds = []
-        for size in pdf["n_rows"].tolist():
-            load, f = heapq.heappop(heap)
-            folds.append(f)
-            heapq.heappush(heap, (load + int(size), f))
-        return pd.DataFrame({"grp": pdf["grp"].to_numpy(), "fold": folds, "n_rows": pdf["n_rows"].to_numpy()})
-
-    return assign
+    low, high = min(loads), max(loads) + size * groups
+    while high - low > 1:  # the highest level that all folds can reach
+        middle = (low + high) // 2
+        low, high = (middle, high) if sum(below(middle)) <= groups else (low, middle)
+    taken = below(low)
+    following = sorted((load + n * size, fold) for fold, (load, n) in enumerate(zip(loads, taken)))
+    for _, fold in following[:groups - sum(taken)]:
+        taken[fold] += 1
+    return taken
 
 
 def group_kfold_split(df: DataFrame, group: str = "cell", k: int = 5) -> DataFrame:
     """Whole groups into ``k`` folds, largest group first (ties by name) into
     the fold with the fewest rows so far (ties to the lowest fold).
 
-    The greedy rule is sequential over groups, so it runs over the per-group
-    count table (one row per group, never the rows themselves) in one task.
-    Columns: group, fold, n_rows.
+    Groups of one size ``s`` go, one after the other, to the smallest
+    ``(load + j * s, fold)``, so only the loads before each distinct size are
+    worked out in sequence; ``n`` rows have fewer than ``sqrt(2 * n)`` sizes.
+    The places that each fold takes among all groups follow from the loads,
+    and join back by place.  Columns: group, fold, n_rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     counts = df.groupBy(F.col(group).alias("grp")).agg(F.count(F.lit(1)).alias("n_rows"))
-    out = counts.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        _greedy_folds(k), schema="grp string, fold int, n_rows long")
-    return out.select(F.col("grp").alias(group), "fold", "n_rows")
+    ranked = sorted_positions(counts, [F.desc("n_rows"), F.col("grp").asc_nulls_last()])
+    loads, start, steps = [0] * k, 0, []
+    for size, groups in ranked.groupBy("n_rows").count().orderBy(F.desc("n_rows")).toLocalIterator():
+        taken = _taken(loads, size, groups)
+        steps.append((size, start, loads, taken))
+        loads, start = [load + size * n for load, n in zip(loads, taken)], start + groups
+    plan = df.sparkSession.createDataFrame(steps, "size long, start long, loads array<long>, taken array<long>")
+    turns = (plan.select("*", F.posexplode("taken").alias("fold", "n")).where("n > 0")
+             .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("j")))
+    level = F.get("loads", F.col("fold")) + F.col("j") * F.col("size")
+
+    def earlier(load: Column, other: Column) -> Column:
+        """Groups of this size that fold ``other`` takes before this one."""
+        gap = level - load
+        return F.when(gap < 0, 0).otherwise(F.ceil(gap / F.col("size")) + ((gap % F.col("size") == 0) & (other < F.col("fold"))).cast("bigint"))
+
+    place = F.col("start") + F.aggregate(F.transform("loads", earlier), F.lit(0).cast("bigint"), lambda total, n: total + n)
+    return ranked.join(turns.select(place.alias("pos"), "fold"), "pos").select(F.col("grp").alias(group), "fold", "n_rows")
 
 
 def stratified_holdout_split(df: DataFrame, label: str = "response", size: float = 0.2, seed: int = 0,
@@ -314,9 +337,17 @@ def group_leakage(rows: DataFrame, k: int = 5, group: str = "cell") -> DataFrame
         F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))
 
 
-def take_split(table: DataFrame, folds: DataFrame, fold: int, id_col: str = "row_id") -> DataFrame:
-    """Rows of ``table`` on each side of ``fold``: role ``vl`` for the fold's
-    own rows, ``tr`` for the rows of every other fold."""
-    role = F.when(F.col("fold") == F.lit(fold), F.lit("vl")).otherwise(F.lit("tr")).alias("role")
-    picked = folds.select(id_col, role)
-    return picked.join(table, id_col).select("role", id_col, *[c for c in table.columns if c != id_col])
+def take_split(table: DataFrame, k: int, fold: int, id_col: str = "row_id") -> DataFrame:
+    """Rows of ``table`` on each side of one of ``k`` consecutive folds: role
+    ``vl`` for the fold's own rows, ``tr`` for all others.
+
+    Ids are exactly 0..n-1, so a fold is a range of them.  Both sides are plain
+    filters, which skip most files of a table that is stored in their order.
+    """
+    n = table.count()
+    if not 0 <= fold < k <= n:
+        raise ValueError(f"no fold {fold} of {k} in {n} rows")
+    first, last = (f * (n // k) + min(f, n % k) for f in (fold, fold + 1))
+    own = (F.col(id_col) >= first) & (F.col(id_col) < last)
+    return table.where(own).select(F.lit("vl").alias("role"), "*").unionByName(
+        table.where((F.col(id_col) < first) | (F.col(id_col) >= last)).select(F.lit("tr").alias("role"), "*"))

@@ -15,6 +15,7 @@ from pairlab.functions.numeric import binarize
 from pairlab.operators import cohort as co
 from pairlab.operators import features as fe
 from pairlab.operators.ranking import number_rows, value_code
+from pairlab.session import materialize
 from pairlab.sources.tables import TARGETS, Inputs
 from pairlab.sources.text import write_key_lists
 
@@ -30,14 +31,20 @@ class Cohort:
     drugs: DataFrame
 
 
-def choose_cohort(inputs: Inputs, top_n: int = 6) -> Cohort:
+def choose_cohort(inputs: Inputs, top_n: int = 6, store: bool = False) -> Cohort:
     """Rank cancer types, then take the cells of the top ``top_n`` types and
-    the allowed drugs tested on them."""
-    pairs = co.distinct_pairs(inputs.response)
+    the allowed drugs tested on them.
+
+    With ``store`` the distinct pairs and the chosen keys are written to the
+    work folder, so that whatever uses the cohort several times reads the
+    responses once.
+    """
+    keep = materialize if store else lambda frame, purpose: frame
+    pairs = keep(co.distinct_pairs(inputs.response), "tested-pairs")
     counts = co.pairs_per_type(inputs.cancer_types, pairs)
-    top = co.top_types(counts, top_n)
-    cells = co.cohort_cells(inputs.cancer_types, top)
-    drugs = co.cohort_drugs(pairs, cells, inputs.drug_allow)
+    top = keep(co.top_types(counts, top_n), "top-types")
+    cells = keep(co.cohort_cells(inputs.cancer_types, top), "cohort-cells")
+    drugs = keep(co.cohort_drugs(pairs, cells, inputs.drug_allow), "cohort-drugs")
     return Cohort(pairs, counts, top, cells, drugs)
 
 
@@ -77,11 +84,13 @@ class Merged:
         return fe.attach_class_vectors(self.rows if rows is None else rows, self.cells, self.drugs)
 
 
-def merged_rows(inputs: Inputs, top_n: int = 6, target: str = "auc", response_type: str = "reg") -> Merged:
+def merged_rows(inputs: Inputs, top_n: int = 6, target: str = "auc", response_type: str = "reg",
+                chosen: Cohort | None = None) -> Merged:
     """One narrow row per class of cohort responses equal in target and
-    features.  Only the cohort's feature rows are read into vectors."""
+    features.  Only the cohort's feature rows are read into vectors.
+    ``chosen`` is the cohort if it is already known."""
     check_options(top_n, target, response_type)
-    c = choose_cohort(inputs, top_n)
+    c = chosen or choose_cohort(inputs, top_n, store=True)
     kept = co.filter_responses(inputs.response, c.cells, c.drugs, target)
     if response_type == "bin":
         kept = kept.select("cell", "drug", binarize(F.col(target)).alias("response"))
@@ -104,7 +113,7 @@ def numbered_rows(merged: Merged, target_col: str, seed: int = 0) -> DataFrame:
 
 
 def build_training_table(inputs: Inputs, top_n: int = 6, target: str = "auc", response_type: str = "reg",
-                         labels: bool = True, seed: int = 0) -> DataFrame:
+                         labels: bool = True, seed: int = 0, chosen: Cohort | None = None) -> DataFrame:
     """The training table: one row per class of rows equal in target and
     features, labelled by its smallest (drug, cell), numbered 0..n-1 in a
     seeded random order.  Rows are merged and numbered while narrow; features
@@ -114,7 +123,7 @@ def build_training_table(inputs: Inputs, top_n: int = 6, target: str = "auc", re
     without ``labels``: target, ge, dd, row_id.
     """
     tcol = target_column(target, response_type)
-    merged = merged_rows(inputs, top_n, target, response_type)
+    merged = merged_rows(inputs, top_n, target, response_type, chosen)
     table = merged.with_features(numbered_rows(merged, tcol, seed))
     return table.select(*(["cell", "drug"] if labels else []), tcol, "ge", "dd", "row_id")
 
@@ -130,10 +139,11 @@ def write_dataset(inputs: Inputs, out: str, top_n: int = 6, target: str = "auc",
     training rows per cancer type.
     """
     spark = inputs.response.sparkSession
-    build_training_table(inputs, top_n, target, response_type, labels).write.parquet(f"{out}/training")
+    check_options(top_n, target, response_type)
+    c = choose_cohort(inputs, top_n, store=True)
+    build_training_table(inputs, top_n, target, response_type, labels, chosen=c).write.parquet(f"{out}/training")
     table = spark.read.parquet(f"{out}/training")
     if labels:
-        c = choose_cohort(inputs, top_n)
         features, meta = split_features_meta(table, target_column(target, response_type))
         features.write.parquet(f"{out}/features")
         meta.write.parquet(f"{out}/meta")
@@ -149,11 +159,12 @@ def line_fates(inputs: Inputs, top_n: int = 6, target: str = "auc") -> DataFrame
     Columns: source, fate (``null_key``, ``untyped``, ``other_type``,
     ``not_allowed``, ``merged`` or ``trained``), n_rows, share of the source's lines.
     """
-    top = choose_cohort(inputs, top_n).top.select("cancer_type", F.lit(True).alias("_top"))
+    chosen = choose_cohort(inputs, top_n, store=True)
+    top = chosen.top.select("cancer_type", F.lit(True).alias("_top"))
     typed = inputs.cancer_types.where(F.col("cancer_type").isNotNull()).join(F.broadcast(top), "cancer_type", "left").groupBy(
         "cell").agg(F.max(F.coalesce("_top", F.lit(False))).alias("in_top"))
     allowed = inputs.drug_allow.select("drug", F.lit(True).alias("allowed")).distinct()
-    trained = merged_rows(inputs, top_n, target).rows.select(
+    trained = merged_rows(inputs, top_n, target, chosen=chosen).rows.select(
         F.col("cell").alias("_cell"), F.col("drug").alias("_drug"), F.col(target).alias("_target"), F.lit(True).alias("trained")).distinct()
     # Equal lines share their fate, so they are counted before the joins.
     lines = inputs.response.groupBy("source", "cell", "drug", target).agg(F.count(F.lit(1)).alias("n"))

@@ -92,9 +92,8 @@ def number_rows(spark: SparkSession, root: str) -> DataFrame:
 def responses_per_type(spark: SparkSession, root: str) -> DataFrame:
     """Final training rows per top cancer type with readable labels."""
     inputs = load_inputs(spark, root)
-    c = b.choose_cohort(inputs, TOP_N)
-    dataset = b.build_training_table(inputs, TOP_N, "auc")
-    return b.responses_per_type(dataset, inputs.cancer_types, c.top, TOP_N)
+    c = b.choose_cohort(inputs, TOP_N, store=True)
+    return b.responses_per_type(b.merged_rows(inputs, TOP_N, "auc", chosen=c).rows, inputs.cancer_types, c.top, TOP_N)
 
 
 def response_line_fate(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +104,7 @@ def response_line_fate(spark: SparkSession, root: str) -> DataFrame:
 def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per top type, the size of each build stage."""
     inputs = load_inputs(spark, root)
-    c = b.choose_cohort(inputs, TOP_N)
+    c = b.choose_cohort(inputs, TOP_N, store=True)
     listed = (inputs.cancer_types.join(F.broadcast(c.top.select("cancer_type")), "cancer_type", "left_semi")
               .select("cancer_type", "cell").distinct())
     tested = c.pairs.select("cell").distinct()
@@ -118,7 +117,7 @@ def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
     has_expr = inputs.cell_rnaseq.select(F.col("sample").alias("cell")).distinct().withColumn("_e", F.lit(1))
     kept_counts = kept.join(has_expr, "cell", "left").join(listed, "cell").groupBy("cancer_type").agg(
         F.count(F.lit(1)).alias("n_kept"), F.count(F.when(F.col("_e").isNull(), 1)).alias("n_no_expression"))
-    final = b.build_training_table(inputs, TOP_N, "auc")
+    final = b.merged_rows(inputs, TOP_N, "auc", chosen=c).rows
     final_counts = final.select("cell").join(listed, "cell").groupBy("cancer_type").agg(
         F.count(F.lit(1)).alias("n_final"))
     out = c.top.select("cancer_type")
@@ -134,8 +133,7 @@ def cohort_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_groups(spark: SparkSession, root: str) -> DataFrame:
     """Integer codes 0..g-1 for the training table's cells in byte order."""
-    table = b.build_training_table(load_inputs(spark, root), TOP_N, "auc")
-    cells = table.groupBy("cell").agg(F.count(F.lit(1)).alias("n_rows"))
+    cells = b.merged_rows(load_inputs(spark, root), TOP_N, "auc").rows.groupBy("cell").agg(F.count(F.lit(1)).alias("n_rows"))
     coded = sorted_positions(cells, [F.col("cell")], out="code")
     return coded.select("cell", F.col("code").cast("int").alias("code"), "n_rows")
 

@@ -4,10 +4,12 @@ the project's tables, and returns a DataFrame."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairlab.functions.schedules import cyclical_rate
+from pairlab.functions.schedules import cyclical_rate, cyclical_rate_custom
 from pairlab.operators import history as hi
 from pairlab.operators import runs as ru
 from pairlab.operators import scores as sc
@@ -37,8 +39,8 @@ def load_run_histories(spark: SparkSession, root: str) -> DataFrame:
         "val_mean_absolute_error", "lr")
     out = new_work_dir(spark, "histories") + "/histories"
     tagged.repartition("run_id", "fold").write.mode("errorifexists").partitionBy("run_id", "fold").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("run_id", F.col("fold").cast("int"), *[c for c in tagged.columns if c not in hi.RUN])
+    # With a given schema, a run called 007 is not read back as a number.
+    return spark.read.schema(tagged.schema).parquet(out).select("run_id", "fold", *[c for c in tagged.columns if c not in hi.RUN])
 
 
 def best_epoch(spark: SparkSession, root: str) -> DataFrame:
@@ -120,6 +122,21 @@ def cyclical_rate_audit(spark: SparkSession, root: str) -> DataFrame:
         "rel_diff", F.abs(F.col("lr") - F.col("expected")) / F.col("expected"))
 
 
+def plan_custom_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The rate at the end of each logged epoch, and its mean over the epoch's
+    batches, if cyclical runs scaled their cycles by ``(1 + sin(c * pi / 2)) / 2``."""
+    height = lambda c: (F.lit(1.0) + F.sin(c * F.lit(math.pi / 2))) / F.lit(2.0)
+    rate = lambda i: cyclical_rate_custom(i.cast("double"), height)
+    logged = _history(spark, root).select("run_id", "fold", "epoch").distinct().join(
+        _runs(spark, root).where("clr_mode is not null").select("run_id"), "run_id", "left_semi")
+    # The rates depend on the epoch alone, and there are no more epochs than the longest run has.
+    end = F.col("epoch") * BATCHES_PER_EPOCH
+    batches = F.sequence(end - BATCHES_PER_EPOCH + 1, end)
+    mean = F.aggregate(batches, F.lit(0.0), lambda total, i: total + rate(i)) / BATCHES_PER_EPOCH
+    rates = logged.select("epoch").distinct().select("epoch", rate(end).alias("end_lr"), mean.alias("mean_lr"))
+    return logged.join(rates, "epoch").select("run_id", "fold", "epoch", "end_lr", "mean_lr")
+
+
 def run_name_check(spark: SparkSession, root: str) -> DataFrame:
     """Folder name rebuilt from each run's arguments, and whether it matches."""
     return ru.run_name_check(_runs(spark, root))
@@ -152,7 +169,7 @@ def regression_scores(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "scores") + "/scores"
     (long.repartition("run_id", "split").sortWithinPartitions("run_id", "split", "fold", "key")
      .write.mode("errorifexists").partitionBy("run_id", "split").parquet(out))
-    back = spark.read.parquet(out)
+    back = spark.read.schema(long.schema).parquet(out)
     wide = back.groupBy("run_id", "fold", "split").pivot("key", SCORE_KEYS).agg(F.first("value"))
     return wide.select("run_id", F.col("fold").cast("int"), "split", F.col("n").cast("bigint"),
                        "r2", "mae", "median_ae", "mse")

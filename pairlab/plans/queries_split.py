@@ -2,9 +2,8 @@
 plan and the reports on it.  Each takes ``(spark, root)`` where ``root`` is a
 folder holding the project's tables, and returns a DataFrame.
 
-Every split works on ``row_id`` of the training table, so the training
-table is built once per query and only its ids (and the grouping or class
-column) enter the split operators.
+Every split works on ``row_id`` of the training table, so its rows are merged
+and numbered once per query, without their features.
 """
 
 from __future__ import annotations
@@ -24,9 +23,10 @@ SEED = 0
 
 
 def _table(spark: SparkSession, root: str, response_type: str = "reg") -> DataFrame:
-    """The training table, stored once: every split counts and ranks it more than once."""
-    return materialize(b.build_training_table(load_inputs(spark, root), TOP_N, "auc", response_type=response_type),
-                       "training-table")
+    """The training rows without features, stored once: every split counts and ranks them more than once."""
+    target = b.target_column("auc", response_type)
+    merged = b.merged_rows(load_inputs(spark, root), TOP_N, "auc", response_type)
+    return materialize(b.numbered_rows(merged, target).select("row_id", "cell", "drug", target), "training-rows")
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def train_val_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def kfold_split(spark: SparkSession, root: str) -> DataFrame:
     """Five consecutive folds in row_id order."""
-    return sp.kfold_split(_table(spark, root).select("row_id"), K).select("row_id", "fold")
+    return sp.numbered_folds(_table(spark, root).select("row_id"), K)
 
 
 def group_holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -90,13 +90,13 @@ def folds_to_wide(spark: SparkSession, root: str) -> DataFrame:
     written in that layout as comma-separated text."""
     table = _table(spark, root).select("row_id")
     write_wide_schemes(sp.split_plan(table, seed=SEED), table, new_work_dir(spark, "wide-ids"))
-    return sp.folds_to_wide(sp.kfold_split(table, K), K)
+    return sp.folds_to_wide(sp.numbered_folds(table, K), K)
 
 
 def folds_from_wide(spark: SparkSession, root: str) -> DataFrame:
     """The wide validation id file of five folds, written as text with ids of
     padded columns printed as doubles, read back into (fold, row_id)."""
-    folds = sp.kfold_split(_table(spark, root).select("row_id"), K).select("row_id", "fold")
+    folds = sp.numbered_folds(_table(spark, root).select("row_id"), K)
     out = new_work_dir(spark, "wide-ids")
     path = f"{out}/{K}fold_vl_id"
     write_wide_ids(sp.folds_to_wide(folds, K), path)
@@ -120,7 +120,9 @@ def group_leakage(spark: SparkSession, root: str) -> DataFrame:
 
 def take_split(spark: SparkSession, root: str) -> DataFrame:
     """Features and target of fold 0's validation rows and of its training
-    rows (all other folds), tagged by role."""
-    table = _table(spark, root)
-    folds = sp.kfold_split(table.select("row_id"), K).select("row_id", "fold")
-    return sp.take_split(table.select("row_id", "auc", "ge", "dd"), folds, 0)
+    rows (all other folds), tagged by role.  The table is stored in order of
+    ``row_id``, so each side reads only the files that hold its rows."""
+    path = f"{new_work_dir(spark, 'training-table')}/rows"
+    table = b.build_training_table(load_inputs(spark, root), TOP_N, "auc").select("row_id", "auc", "ge", "dd")
+    table.repartitionByRange("row_id").sortWithinPartitions("row_id").write.parquet(path)
+    return sp.take_split(spark.read.parquet(path), K, 0)

@@ -160,3 +160,41 @@ def test_exact_median_matches_percentile(spark):
     want = df.select(F.percentile(F.abs(F.col("y_true") - F.col("y_pred")), 0.5)).first()[0]
     got = sc.regression_scores(df).first()
     assert got.median_ae == want and got.n == 50
+
+
+def test_warmup_counts_epochs_not_rows(spark):
+    history = spark.createDataFrame(
+        [("a", 0, e, v) for e, v in ((1, 0.5), (1, 0.6), (2, 0.4), (3, 0.3))] + [("b", 0, 1, 0.5), ("b", 0, 1, 0.7), ("b", 0, 2, 0.1)],
+        "run_id string, fold int, epoch int, loss double")
+    assert sorted(tuple(r) for r in hi.skip_warmup(history, 2).collect()) == [("a", 0, 3, 0.3), ("b", 0, 1, 0.5), ("b", 0, 1, 0.7), ("b", 0, 2, 0.1)]
+
+
+def test_run_ids_of_digits_stay_text(spark, sf0001, tmp_path):
+    renamed = F.when(F.col("run_id") == F.lit(spark.read.parquet(f"{sf0001}/run_epochs.parquet").agg(F.min("run_id")).first()[0]), "007").otherwise("12")
+    for name in ("runs", "run_epochs", "run_predictions"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").withColumn("run_id", renamed).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for query in (q.load_run_histories, q.regression_scores):
+        found = query(spark, str(tmp_path))
+        assert found.schema["run_id"].dataType.simpleString() == "string"
+        assert {r.run_id for r in found.select("run_id").distinct().collect()} <= {"007", "12"}
+
+
+def test_roc_area_of_many_scores(spark):
+    rows = spark.range(1_200_000).select(
+        (F.col("id") % 6 == 0).alias("small"), (F.xxhash64("id", F.lit(1)) % 3 == 0).cast("int").alias("y_true"), F.rand(3).alias("r")).select(
+        "small", "y_true", (F.col("r") + F.col("y_true") * 0.25).alias("y_pred"))
+    got = {r.small: r for r in sc.classification_scores(rows, ["small"]).collect()}
+    for small, frame in rows.toPandas().groupby("small"):
+        ranks = frame["y_pred"].rank()
+        one = frame["y_true"] == 1
+        want = (ranks[one].sum() - one.sum() * (one.sum() + 1) / 2) / (one.sum() * (~one).sum())
+        assert got[small].n == len(frame) and got[small].auroc == pytest.approx(want, abs=1e-12)
+
+
+def test_custom_rates(spark, sf0001):
+    rows = q.plan_custom_rates(spark, sf0001).collect()
+    assert len(rows) == len({(r.run_id, r.fold, r.epoch) for r in rows}) > 0
+    rate = {r.epoch: (r.end_lr, r.mean_lr) for r in rows}
+    assert rate[1] == (pytest.approx(7.75e-4), pytest.approx(6.17635e-4, abs=1e-9))
+    assert [rate[e][0] for e in (2, 4)] == pytest.approx([3.25e-4, 1e-4])
+    assert all(rate[r.epoch] == (r.end_lr, r.mean_lr) for r in rows)

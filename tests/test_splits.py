@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -162,3 +163,30 @@ def test_split_plan_query(spark, sf001):
     assert len(te) == math.ceil(Decimal("0.1") * n)
     for k in (5, 7, 10, 15, 20):
         assert sorted(r.row_id for r in plan if r.k == k) == sorted(set(range(n)) - te)
+
+
+def test_group_kfold_equals_one_by_one_assignment(spark):
+    draw = random.Random(3)
+    for k in (1, 3, 7):
+        sizes = {f"g{i:03d}": draw.choice([1, 1, 1, 2, 5, 5, 17, draw.randint(1, 60)]) for i in range(120)}
+        loads, want = [0] * k, {}
+        for name, size in sorted(sizes.items(), key=lambda g: (-g[1], g[0])):
+            want[name] = loads.index(min(loads))
+            loads[want[name]] += size
+        df = spark.createDataFrame([(g,) for g, n in sizes.items() for _ in range(n)], "cell string")
+        got = sp.group_kfold_split(df, "cell", k).collect()
+        assert {r.cell: (r.fold, r.n_rows) for r in got} == {g: (want[g], n) for g, n in sizes.items()} and len(got) == 120
+
+
+def test_numbered_folds_and_ranges(spark, tmp_path):
+    table = spark.range(103).withColumnRenamed("id", "row_id").withColumn("v", F.col("row_id") * 2)
+    sorted_folds = {r.row_id: r.fold for r in sp.kfold_split(table, 5).collect()}
+    assert {r.row_id: r.fold for r in sp.numbered_folds(table, 5).collect()} == sorted_folds
+    table.write.parquet(str(tmp_path / "t"))
+    for fold in range(5):
+        side = sp.take_split(spark.read.parquet(str(tmp_path / "t")), 5, fold)
+        assert {r.row_id: (r.role, r.v) for r in side.collect()} == {i: ("vl" if f == fold else "tr", 2 * i) for i, f in sorted_folds.items()}
+    plan = side._jdf.queryExecution().toString()
+    assert "Join" not in plan and "PushedFilters: [IsNotNull(row_id), GreaterThanOrEqual" in plan
+    with pytest.raises(ValueError):
+        sp.take_split(table, 200, 0)

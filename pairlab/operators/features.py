@@ -58,10 +58,10 @@ def descriptor_array(drug_descriptors: DataFrame, fill_missing: float | None = 0
     (0 by default, as the build fills descriptors before joining).
     """
     cols = descriptor_columns(drug_descriptors)
-    parsed = [parse_number(_q(c)) for c in cols]
-    if fill_missing is not None:
-        parsed = [F.coalesce(p, F.lit(float(fill_missing))) for p in parsed]
-    return drug_descriptors.select(F.col(DRUG_KEY).alias("drug"), F.array(*parsed).alias("dd"))
+    fill = F.lit(None if fill_missing is None else float(fill_missing)).cast("double")
+    # One expression for all columns keeps the plan small.
+    parsed = F.transform(F.array(*[_q(c).cast("string") for c in cols]), lambda text: F.coalesce(parse_number(text), fill))
+    return drug_descriptors.select(F.col(DRUG_KEY).alias("drug"), parsed.alias("dd"))
 
 
 def drug_vectors(drug_descriptors: DataFrame) -> DataFrame:

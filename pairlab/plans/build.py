@@ -96,8 +96,9 @@ def merged_rows(inputs: Inputs, top_n: int = 6, target: str = "auc", response_ty
         kept = kept.select("cell", "drug", binarize(F.col(target)).alias("response"))
     samples = inputs.cell_rnaseq.join(c.cells.select(F.col("cell").alias("sample")), "sample", "left_semi")
     compounds = inputs.drug_descriptors.join(c.drugs, "drug", "left_semi")
-    cells = fe.vector_classes(fe.cell_vectors(samples), "cell", "ge")
-    drugs = fe.vector_classes(fe.drug_vectors(compounds), "drug", "dd")
+    # Stored, as rows are first merged by their classes and get their vectors later.
+    cells = materialize(fe.vector_classes(fe.cell_vectors(samples), "cell", "ge"), "cell-vectors")
+    drugs = materialize(fe.vector_classes(fe.drug_vectors(compounds), "drug", "dd"), "drug-vectors")
     return Merged(fe.merge_equal_rows(kept, target_column(target, response_type), cells, drugs), cells, drugs)
 
 

@@ -2,8 +2,9 @@
 
 Whole licence files and the comments at the head of other files are compared
 with full licence texts and standard headers by the cosine of their TF-IDF
-vectors, as are single lines that speak of licensing. A file without a notice of its own takes the
-licence of the nearest directory above it that has a licence file.
+vectors, as are single lines that speak of licensing. A line with an SPDX tag
+names its licence itself. A file without a notice of its own takes the licence
+of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from importlib.resources import files as package_files
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairlab.session import materialize
+
 #: Short notices of common licences, by SPDX identifier.
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
@@ -43,6 +46,7 @@ HEADERS = {
 }
 SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|copyright|permission is hereby|public domain|spdx"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)[^/]*$"
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*\(?([\w.+-]+)"
 COMMENT_LINE = r"^\s*($|#|//|\*|--|;|%)"
 ALIKE = 0.6
 
@@ -74,11 +78,15 @@ def _terms(line: Column) -> Column:
 def notices(files: DataFrame, path: str = "path", text: str = "text", templates: dict[str, list[str]] | None = None) -> DataFrame:
     """The best licence notice of each file: ``path``, ``licence`` and ``alike`` (cosine, at least 0.6).
 
-    A licence file or head comment that is alike as a whole decides; else
-    every line of the whole text counts. Ties go to the licence that comes
-    first by name.
+    The first SPDX tag of a text decides, with ``alike`` 1: its identifier, in
+    the templates' spelling where they have it and without ``-only`` or
+    ``-or-later``. Of an expression, it is the first identifier. Next comes a
+    licence file or head comment that is alike as a whole; else every line of
+    the whole text counts. Ties go to the licence that comes first by name.
     """
     spark = files.sparkSession
+    names = sorted(templates or all_templates())
+    spelling = F.create_map(*[F.lit(x) for name in names for x in (name.lower(), name)])
     rows = [(name, k, line) for name, lines in (templates or all_templates()).items() for k, line in enumerate(lines)]
     known = spark.createDataFrame(rows, "licence string, notice int, line string")
     words = known.select("licence", "notice", F.explode(_terms(F.col("line"))).alias("term")).groupBy("licence", "notice", "term").agg(F.count("*").alias("tf"))
@@ -88,10 +96,16 @@ def notices(files: DataFrame, path: str = "path", text: str = "text", templates:
     vectors = weights.join(norms, ["licence", "notice"]).groupBy("term").agg(
         F.first("idf").alias("idf"), F.collect_list(F.struct("licence", "notice", (F.col("w") / F.col("norm")).alias("w"))).alias("in_templates"))
 
-    speaking = files.where(F.col(text).rlike(SPEAKS_OF_LICENCES))
+    tag = F.regexp_replace(F.regexp_extract(text, SPDX_TAG, 1), r"(?i)(-only|-or-later|\+)$", "")
+    speaking = files.where(F.col(text).rlike(SPEAKS_OF_LICENCES)).select(path, text, tag.alias("tag"))
+    tagged = speaking.where("tag != ''").groupBy(path).agg(F.min("tag").alias("tag")).select(
+        path, F.coalesce(spelling[F.lower("tag")], "tag").alias("licence"), F.lit(1.0).alias("alike"))
+    tagged = materialize(tagged, "licence-tags")
+    speaking = speaking.where("tag = ''")
     single = speaking.select(path, F.lit(False).alias("whole"), F.explode(F.split(text, "\n")).alias("line"))
     whole = speaking.select(path, F.lit(True).alias("whole"), _document(F.col(path), F.col(text)).alias("line"))
     own = single.unionByName(whole).where(F.col("line").rlike(SPEAKS_OF_LICENCES)).withColumn("digest", F.md5("line"))
+    own = materialize(own, "licence-lines")  # few of all lines, read several times below
     lines = own.groupBy("digest").agg(F.first("line").alias("line"))
     # Equal lines are compared once; each template has a bounded number of words.
     terms = lines.select("digest", F.explode(_terms(F.col("line"))).alias("term")).groupBy("digest", "term").agg(F.count("*").alias("tf"))
@@ -102,7 +116,9 @@ def notices(files: DataFrame, path: str = "path", text: str = "text", templates:
     best = (dots.join(lengths, "digest").withColumn("alike", F.round(F.col("dot") / F.col("length"), 6)).where(F.col("alike") >= ALIKE)
             .groupBy("digest").agg(F.max("alike").alias("alike"), F.min_by("licence", F.struct(-F.col("alike"), "licence")).alias("licence")))
     first = F.struct(~F.col("whole"), -F.col("alike"), "licence")
-    return own.select(path, "whole", "digest").join(best, "digest").groupBy(path).agg(F.min_by("licence", first).alias("licence"), F.min_by("alike", first).alias("alike"))
+    compared = own.select(path, "whole", "digest").join(best, "digest").groupBy(path).agg(
+        F.min_by("licence", first).alias("licence"), F.min_by("alike", first).alias("alike"))
+    return tagged.unionByName(compared.join(tagged.select(path), path, "left_anti"))
 
 
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In a tag, a quote opens a value only right after "="; a tag or comment that never ends takes the rest of the page.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*+)(?P<rest>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*'|))*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that are never part of an article.
 ASIDE_TAGS = frozenset("nav aside form footer menu button select dialog".split())
@@ -36,6 +37,8 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 INLINE_TAGS = frozenset(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Headers often hold the title inside an article, and the name of the site outside.
+HEADER_NAMES = frozenset("header site-header page-header masthead".split())
 #: Elements whose end tag may be missing, by the tags that end them; other blocks end a paragraph.
 ENDED_BY = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"),
             "tr": ("tr", "td", "th", "p"), "option": ("option",)}
@@ -44,12 +47,16 @@ PLAIN_WEIGHTS = {"#word": 0.5, "p": 1.0, "br": 0.0, "b": 0.0, "h1": 1.0, "h2": 1
 OTHER_TAG = -4.0
 
 
-def _implied_end(opened: list[tuple[str, int, bool]], tag: str) -> int:
+def _implied_end(opened: list[tuple[str, int, bool]], count: Counter, tag: str) -> int:
     """How many open elements stay open when ``tag`` starts, as list items, cells and paragraphs may lack an end tag."""
     ends, left = ENDED_BY.get(tag, ("p",)), len(opened)
+    to_find = sum(count[end] for end in ends)
     for k in range(len(opened) - 1, -1, -1):
+        if not to_find:
+            break
         if opened[k][0] in ends:
             left = k
+            to_find -= 1
         elif opened[k][0] not in INLINE_TAGS:
             break
     return left
@@ -90,9 +97,11 @@ def tokens(page: str) -> list[tuple[str, str, bool]]:
                 continue
         elif tag not in VOID_TAGS:
             if tag not in INLINE_TAGS:
-                close(_implied_end(opened, tag), len(found))
+                close(_implied_end(opened, count, tag), len(found))
             names = {w for own in _NAMES.findall(m["rest"]) for w in "".join(own).lower().split()}
-            opened.append((tag, len(found), tag not in ("html", "body") and (tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES))))
+            aside = tag in ASIDE_TAGS or not names.isdisjoint(ASIDE_NAMES) or (
+                not any(count[own] for own in ARTICLE_TAGS) and (tag == "header" or not names.isdisjoint(HEADER_NAMES)))
+            opened.append((tag, len(found), aside and tag not in ("html", "body")))
             count[tag] += 1
         found.append(("/" * bool(m["end"]) + tag, ""))
         chars.append(chars[-1])

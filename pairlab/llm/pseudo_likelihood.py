@@ -1,6 +1,6 @@
 """Masked pseudo-likelihood of documents.
 
-A small network looks at the three tokens on either side of a gap and predicts
+A small network looks at the two tokens on either side of a gap and predicts
 the missing one. A document's score is the sum of the logarithms of these
 probabilities over all its tokens.
 
@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from pairlab.llm.packing import LEARN_TEXTS, WordEncoder
 from pairlab.session import new_work_dir
 
-NEAR = 3  # tokens seen on either side
-WIDTH, HIDDEN = 24, 32
-CLASSES, MOST_IN_CLASS = 32, 1024
+NEAR = 2  # tokens seen on either side
+WIDTH = 24  # of embeddings and of the hidden layer
+MOST_IN_CLASS = 1024
 BATCH, RATE = 8192, 0.1
 SLICE_TOKENS = 2_000_000
-FEWEST_TOKENS = 1_000_000  # smaller corpora are gone through several times
+STEEPEST = 60.0  # exponentials of 32-bit numbers are safe up to here
 _BLOCK_ROWS = 4096
 _OFFSETS = [k for k in range(2 * NEAR + 1) if k != NEAR]
 
@@ -96,26 +96,41 @@ def token_totals(encoded: DataFrame, vocabulary: int) -> np.ndarray:
 
 
 def class_starts(counts: np.ndarray) -> np.ndarray:
-    """Where classes start and end among falling ``counts``: of about the same sum of square roots, and of bounded size."""
+    """Where classes start and end among falling ``counts``: of about the same sum of square roots, and of bounded size.
+
+    Tokens that never occur have larger classes of their own, which cost little until a foreign text holds one.
+    """
+    used = int(np.count_nonzero(counts))
+    if used < len(counts):
+        return np.concatenate((class_starts(counts[:used])[:-1] if used else [], np.arange(used, len(counts), 4 * MOST_IN_CLASS), [len(counts)])).astype(np.int64)
     mass = np.cumsum(np.sqrt(counts))
-    share = np.minimum((mass / max(mass[-1], 1.0) * CLASSES).astype(np.int64), CLASSES - 1)
+    classes = max(int(np.sqrt(used) / 3), 1)  # balances the sum over classes with the sum within one
+    share = np.minimum((mass / mass[-1] * classes).astype(np.int64), classes - 1)
     first = np.searchsorted(share, share)
     opens = (np.arange(len(counts)) - first) % MOST_IN_CLASS == 0
     return np.append(np.flatnonzero(opens), len(counts))
 
 
-def _softmax(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the wanted column of each row, and the slope of its negative (the probabilities, less one there)."""
-    values -= values.max(axis=1, keepdims=True)
-    place = (np.arange(len(values)), wanted)
-    logs = values[place]
+def _softmax(values: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the wanted column of each row; with ``learn`` also the slope of its negative (the probabilities, less one there)."""
+    if values.max() > STEEPEST or values.min() < -STEEPEST:
+        values -= values.max(axis=1, keepdims=True)
+    place = np.arange(0, values.size, values.shape[1]) + wanted
+    flat = values.reshape(-1)
+    logs = flat[place]
     np.exp(values, out=values)
     total = values @ np.ones(values.shape[1], dtype=values.dtype)
-    values /= total[:, None]
-    values[place] -= 1
+    if learn:
+        values *= (1 / total)[:, None]
+        flat[place] -= 1
     return logs - np.log(total), values
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """Stable order of token numbers; numpy sorts 16-bit ones digit by digit, in a fraction of the time."""
+    return np.argsort(values.astype(np.uint16) if values.max(initial=0) < 1 << 16 else values, kind="stable")
+
+
 class Network:
     """Embeddings of the neighbours, a hidden layer, and a softmax over classes and over the tokens of each class.
 
@@ -134,9 +149,9 @@ class Network:
         self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
         share = counts[order] + 0.1
         mass = np.add.reduceat(share, self.starts[:-1])
-        biased = lambda bias: np.concatenate((np.zeros((len(bias), HIDDEN)), np.log(bias / bias.sum())[:, None]), axis=1)
+        biased = lambda bias: np.concatenate((np.zeros((len(bias), WIDTH)), np.log(bias / bias.sum())[:, None]), axis=1)
         self.weights = [w.astype(np.float32) for w in (
-            draw.normal(0, 0.3, (size + 1, WIDTH)), draw.normal(0, 0.1, (HIDDEN, 2 * NEAR * WIDTH)), biased(mass), biased(share))]
+            draw.normal(0, 0.3, (size + 1, WIDTH)), draw.normal(0, 0.5, (2 * NEAR, WIDTH)), biased(mass), biased(share))]
         self.sums = [np.full(len(w), 1e-6, dtype=np.float32) for w in self.weights]
 
     def stream(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,17 +167,19 @@ class Network:
 
     def look(self, row: np.ndarray, learn: bool = False) -> np.ndarray:
         """Log-probability of every place of ``row`` but the outer ``NEAR``, 0 at edges; with ``learn``, take a training step."""
-        inputs, hidden_weights, classes, tokens = self.weights
+        inputs, positions, classes, tokens = self.weights
         n = len(row) - 2 * NEAR
-        vectors = inputs[row]
-        parts = [hidden_weights[:, j * WIDTH:(j + 1) * WIDTH] for j in range(len(_OFFSETS))]
-        hidden = np.ones((n, HIDDEN + 1), dtype=np.float32)
-        hidden[:, :-1] = np.tanh(sum(vectors[k:k + n] @ part.T for k, part in zip(_OFFSETS, parts)))
+        vectors = inputs.take(row, axis=0)
+        context, product = np.zeros((n, WIDTH), dtype=np.float32), np.empty((n, WIDTH), dtype=np.float32)
+        for k, position in zip(_OFFSETS, positions):
+            context += np.multiply(vectors[k:k + n], position, out=product)
+        hidden = np.ones((n, WIDTH + 1), dtype=np.float32)
+        hidden[:, :-1] = np.tanh(context, out=context)
         wanted = row[NEAR:NEAR + n]
-        at = np.argsort(wanted, kind="stable")
+        at = _order(wanted)
         at = at[:np.searchsorted(wanted[at], self.edge)]
-        wanted, seen = wanted[at], hidden[at]
-        found, out = _softmax(seen @ classes.T, self.class_of[wanted])
+        wanted, seen = wanted[at], hidden.take(at, axis=0)
+        found, out = _softmax(seen @ classes.T, self.class_of[wanted], learn)
         if learn:
             back, slope = out @ classes, out.T @ seen
         ends = np.searchsorted(wanted, self.starts)
@@ -170,7 +187,7 @@ class Network:
             a, b, low, high = ends[k], ends[k + 1], self.starts[k], self.starts[k + 1]
             if high - low == 1:
                 continue
-            logs, out = _softmax(seen[a:b] @ tokens[low:high].T, wanted[a:b] - low)
+            logs, out = _softmax(seen[a:b] @ tokens[low:high].T, wanted[a:b] - low, learn)
             found[a:b] += logs
             if learn:
                 back[a:b] += out @ tokens[low:high]
@@ -178,16 +195,16 @@ class Network:
         result = np.zeros(n)
         result[at] = found
         if learn:
-            into = np.zeros((n, HIDDEN), dtype=np.float32)
+            into = np.zeros((n, WIDTH), dtype=np.float32)
             into[at] = back[:, :-1] * (1 - seen[:, :-1] ** 2)
             slopes = np.zeros_like(vectors)
-            for k, part in zip(_OFFSETS, parts):
-                slopes[k:k + n] += into @ part
+            for k, position in zip(_OFFSETS, positions):
+                slopes[k:k + n] += np.multiply(into, position, out=product)
             self._step(2, slice(None), slope)
-            self._step(1, slice(None), np.concatenate([into.T @ vectors[k:k + n] for k in _OFFSETS], axis=1))
-            order = np.argsort(row, kind="stable")
+            self._step(1, slice(None), np.stack([np.einsum("ij,ij->j", into, vectors[k:k + n]) for k in _OFFSETS]))
+            order = _order(row)
             first = np.flatnonzero(np.diff(row[order], prepend=-1))
-            self._step(0, row[order[first]], np.add.reduceat(slopes[order], first))
+            self._step(0, row[order[first]], np.add.reduceat(slopes.take(order, axis=0), first))
         return result
 
     def token_logs(self, ids: np.ndarray, sizes: np.ndarray, learn: bool = False) -> np.ndarray:
@@ -197,13 +214,15 @@ class Network:
         return np.concatenate([np.zeros(0), *parts])[places - NEAR]
 
 
-def _train_round(encoded: DataFrame, network: Network, passes: int) -> None:
+def _train_round(encoded: DataFrame, network: Network, passes: int, tasks: int) -> None:
     """Train copies of the network on the slices, one in each task, and average their changes.
 
     A row of weights changes by the mean over the copies, each weighted by the
     squared slopes it met there, so a rare token follows those that saw it.
+    Changes are added up in two steps, over bundles of tasks and then over the
+    bundles, so neither step holds more than the square root of the tasks.
     """
-    held = encoded.sparkSession.sparkContext.broadcast(network)
+    held, bundle = encoded.sparkSession.sparkContext.broadcast(network), int(np.ceil(np.sqrt(tasks)))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = held.value
@@ -214,11 +233,13 @@ def _train_round(encoded: DataFrame, network: Network, passes: int) -> None:
             slices = list(slices) * passes
         for ids, sizes in slices:
             own.token_logs(ids, sizes, learn=True)
+        number = TaskContext.get().partitionId() // bundle
         for part, (w, s) in enumerate(zip(own.weights, own.sums)):
             met = (s - start.sums[part])[:, None]
             change = np.concatenate((met * (w - start.weights[part]), met * met, met), axis=1)
             for at in range(0, len(w), _BLOCK_ROWS):
-                yield pa.RecordBatch.from_pydict({"part": [part], "at": [at], "change": [change[at:at + _BLOCK_ROWS].tobytes()]})
+                if met[at:at + _BLOCK_ROWS].any():
+                    yield pa.RecordBatch.from_pydict({"part": [part], "at": [at], "bundle": [number], "change": [change[at:at + _BLOCK_ROWS].tobytes()]})
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(len(rows["change"].iloc[0]) // 4)
@@ -226,8 +247,11 @@ def _train_round(encoded: DataFrame, network: Network, passes: int) -> None:
             total += np.frombuffer(change, dtype=np.float32)
         return rows.head(1).assign(change=[total.astype(np.float32).tobytes()])
 
-    schema = "part long, at long, change binary"
-    for r in encoded.select("ids", "sizes").mapInArrow(train, schema).groupBy("part", "at").applyInPandas(add_up, schema).toLocalIterator():
+    schema = "part long, at long, bundle long, change binary"
+    changes = encoded.select("ids", "sizes").mapInArrow(train, schema)
+    for keys in (("part", "at", "bundle"), ("part", "at")):
+        changes = changes.groupBy(*keys).applyInPandas(add_up, schema)
+    for r in changes.toLocalIterator():
         w, s = network.weights[r["part"]], network.sums[r["part"]]
         change = np.frombuffer(r["change"], dtype=np.float32).reshape(-1, w.shape[1] + 2)
         mean = change[:, :-1] / np.maximum(change[:, -1:], 1e-30)
@@ -236,8 +260,11 @@ def _train_round(encoded: DataFrame, network: Network, passes: int) -> None:
     held.destroy()
 
 
-def fit(encoded: DataFrame, tokenizer: str) -> Network:
-    """Train on every token of every document of ``encode``. What reaches the driver is bounded by the network's size."""
+def fit(encoded: DataFrame, tokenizer: str, passes: int = 1) -> Network:
+    """Train on every token of every document of ``encode``, ``passes`` times.
+
+    What reaches the driver is bounded by the network's size.
+    """
     from tokenizers import Tokenizer
 
     counts = token_totals(encoded, Tokenizer.from_file(tokenizer).get_vocab_size())
@@ -245,7 +272,7 @@ def fit(encoded: DataFrame, tokenizer: str) -> Network:
     rounds = [r["round"] for r in encoded.select("round").distinct().orderBy("round").collect()] if total else []
     for number in rounds:
         tasks = -(-total // (len(rounds) * SLICE_TOKENS))
-        _train_round(encoded.where(F.col("round") == number).coalesce(tasks), network, -(-FEWEST_TOKENS // total))
+        _train_round(encoded.where(F.col("round") == number).coalesce(tasks), network, passes, tasks)
     return network
 
 

@@ -69,7 +69,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudo_likelihood(spark: SparkSession, root: str) -> DataFrame:
-    """How likely every document's tokens are, each given the three on either side."""
+    """How likely every document's tokens are, each given the two on either side."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
     encoded = pl.encode(read_table(spark, root, "documents"), tokenizer)
     return pl.pseudo_likelihood(encoded, pl.fit(encoded, tokenizer))

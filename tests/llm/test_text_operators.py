@@ -242,7 +242,7 @@ def test_words_in_order_are_likelier(spark, none):
     docs = spark.createDataFrame([(k, text()) for k in range(200)] + [(900, None)], "doc_id long, text string")
     path, _ = tokenizer("word_bpe_49k.json")
     encoded = pseudo_likelihood.encode(docs, path)
-    model = pseudo_likelihood.fit(encoded, path)
+    model = pseudo_likelihood.fit(encoded, path, passes=60)
     mixed = docs.select("doc_id", F.concat_ws(" ", F.array_sort(F.split("text", " "))).alias("text"))
     own, other = ({r.doc_id: r.per_token for r in pseudo_likelihood.pseudo_likelihood(d, model).collect()}
                   for d in (encoded, pseudo_likelihood.encode(mixed, path)))
@@ -258,7 +258,7 @@ def test_a_word_depends_on_words_further_away(spark):
     docs = spark.createDataFrame([(k, text(0)) for k in range(200)], "doc_id long, text string")
     path, _ = tokenizer("word_bpe_49k.json")
     encoded = pseudo_likelihood.encode(docs, path)
-    model = pseudo_likelihood.fit(encoded, path)
+    model = pseudo_likelihood.fit(encoded, path, passes=60)
     swapped = pseudo_likelihood.encode(spark.createDataFrame([(k, text(1)) for k in range(200)], "doc_id long, text string"), path)
     own, other = ([r.per_token for r in pseudo_likelihood.pseudo_likelihood(d, model).collect()] for d in (encoded, swapped))
     assert min(own) > max(other) + 0.5
@@ -273,3 +273,22 @@ def test_token_probabilities_add_up_to_one():
     texts[:, 3] = np.arange(3000)
     logs = network.token_logs(texts.ravel(), np.full(3000, 7)).reshape(-1, 7)[:, 3]
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_token_probabilities_equal_a_direct_computation():
+    draw = np.random.default_rng(4)
+    network = pseudo_likelihood.Network(draw.integers(0, 40, 300))
+    for _ in range(5):
+        network.token_logs(draw.integers(0, 300, 2000), np.array([900, 1100]), learn=True)
+    ids, near = draw.integers(0, 300, 40), pseudo_likelihood.NEAR
+    inputs, positions, classes, tokens = (w.astype(float) for w in network.weights)
+    softmax = lambda v: np.exp(v) / np.exp(v).sum()
+    row = [network.edge] * near + list(network.rank[ids]) + [network.edge] * near
+    wanted = []
+    for k in range(near, len(row) - near):
+        around = row[k - near:k] + row[k + 1:k + near + 1]
+        hidden = np.append(np.tanh(sum(inputs[t] * p for t, p in zip(around, positions))), 1)
+        own = network.class_of[row[k]]
+        low, high = network.starts[own:own + 2]
+        wanted.append(np.log(softmax(classes @ hidden)[own] * softmax(tokens[low:high] @ hidden)[row[k] - low]))
+    assert network.token_logs(ids, np.array([40])) == pytest.approx(np.array(wanted), abs=1e-4)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairlab.functions.numeric import nan_to_null
+from pairlab.functions.numeric import nan_to_null, pearson
 from pairlab.functions.timeparts import days_between
 from pairlab.operators.features import descriptor_cells, gene_columns
 from pairlab.operators.quantiles import exact_quantiles
@@ -24,17 +24,6 @@ LATE_DAYS = 90.0
 AUC_RANGE = (0.0, 1.5)
 
 
-def _corr(x: Column, y: Column) -> Column:
-    """Pearson correlation; null for fewer than two rows or when one side's
-    values are all equal but for rounding."""
-    both = x.isNotNull() & y.isNotNull()
-    x, y = F.when(both, x), F.when(both, y)
-    varies = [F.max(v) - F.min(v) > F.lit(1e-12) * F.greatest(F.abs(F.max(v)), F.abs(F.min(v))) for v in (x, y)]
-    spread = F.when((F.count(x) >= 2) & varies[0] & varies[1], F.stddev_pop(x) * F.stddev_pop(y))
-    c = F.try_divide(F.covar_pop(x, y), spread)
-    return F.when(~F.isnan(c), c)
-
-
 def replicate_variability(response: DataFrame) -> DataFrame:
     """Per (cell, drug) with two or more distinct rows carrying auc: the
     number of rows and sources and the spread of auc."""
@@ -63,7 +52,7 @@ def source_agreement(response: DataFrame, cancer_types: DataFrame) -> DataFrame:
     pairs = a.join(b, ["cancer_type", "drug"]).where(F.col("source_a") < F.col("source_b"))
     return pairs.groupBy("source_a", "source_b").agg(
         F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(F.col("ma") - F.col("mb"))).alias("mean_abs_diff"),
-        _corr(F.col("ma"), F.col("mb")).alias("corr"))
+        pearson(F.col("ma"), F.col("mb")).alias("corr"))
 
 
 def feature_missingness(cell_rnaseq: DataFrame, drug_descriptors: DataFrame) -> DataFrame:
@@ -129,7 +118,7 @@ def measure_correlation(response: DataFrame, target: str = "auc") -> DataFrame:
     aggs = []
     for m in others:
         both = F.col("_t").isNotNull() & F.col(m).isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"n_{m}"), _corr(F.col("_t"), F.col(m)).alias(f"c_{m}")]
+        aggs += [F.count(F.when(both, 1)).alias(f"n_{m}"), pearson(F.col("_t"), F.col(m)).alias(f"c_{m}")]
     g = clean.groupBy("source").agg(*aggs)
     return g.select("source", F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(f"n_{m}").alias("n"), F.col(f"c_{m}").alias("corr"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairlab.functions.numeric import format_g
+from pairlab.operators import associations, keys
 from pairlab.operators import cohort as co
 from pairlab.operators import profiling as pr
 from pairlab.operators import scaling as scl
@@ -56,6 +57,21 @@ def measure_correlation(spark: SparkSession, root: str) -> DataFrame:
     return pr.measure_correlation(read_table(spark, root, "drug_response"))
 
 
+def gene_drug_associations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each gene's expression goes with the response to each drug."""
+    return associations.gene_drug_associations(read_table(spark, root, "drug_response"), read_table(spark, root, "cell_rnaseq"))
+
+
+def repair_response_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Response keys that differ from a known one only in case or outer blanks.
+    All response lines are written with the known spelling."""
+    inputs = load_inputs(spark, root)
+    repairs = materialize(keys.key_repairs(inputs), "key-repairs")
+    out = new_work_dir(spark, "repaired-response")
+    keys.repair_lines(inputs.response, repairs).write.mode("errorifexists").parquet(f"{out}/drug_response")
+    return repairs
+
+
 def approx_pairs_per_type(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based distinct tested pairs and cells per cancer type."""
     return pr.approx_pairs_per_type(read_table(spark, root, "drug_response"), read_table(spark, root, "cancer_types"))

@@ -71,6 +71,31 @@ MEASURE_CORRELATION = "WITH d AS (SELECT DISTINCT * FROM drug_response),\nc AS (
     for m in MEASURES if m != "auc") + r""")
 SELECT source, measure, n, CASE WHEN n >= 2 AND NOT isnan(c) THEN c END AS corr FROM c"""
 
+GENE_DRUG_ASSOCIATIONS = r"""
+WITH r AS (SELECT cell, drug, avg(auc) AS auc FROM (SELECT DISTINCT * FROM drug_response)
+           WHERE auc IS NOT NULL AND NOT isnan(auc) AND drug IS NOT NULL GROUP BY cell, drug),
+g AS (UNPIVOT (SELECT DISTINCT * FROM cell_rnaseq) ON COLUMNS(* EXCLUDE sample) INTO NAME gene VALUE value),
+p AS (SELECT drug, gene, auc, value FROM r JOIN g ON r.cell = g.sample WHERE NOT isnan(value))
+SELECT drug, gene, count(*) AS n_cells,
+       CASE WHEN count(*) >= 2 AND max(auc) - min(auc) > 1e-12 AND max(value) - min(value) > 1e-12 * max(abs(value))
+            THEN corr(value, auc) END AS corr
+FROM p GROUP BY drug, gene"""
+
+REPAIR_RESPONSE_KEYS = r"""
+WITH known AS (SELECT 'cell' AS kind, cell AS key FROM cancer_types UNION SELECT 'cell', sample FROM cell_rnaseq
+               UNION SELECT 'drug', drug FROM drug_allow UNION SELECT 'drug', drug FROM drug_descriptors),
+used AS (SELECT 'cell' AS kind, cell AS key FROM drug_response UNION ALL SELECT 'drug', drug FROM drug_response),
+odd AS (SELECT kind, key, count(*) AS n_rows FROM used u WHERE key IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = u.kind AND k.key = u.key) GROUP BY kind, key),
+plain AS (SELECT kind, key, translate(trim(key, chr(32) || chr(9) || chr(13) || chr(10)),
+                 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS p
+          FROM (SELECT kind, key FROM known UNION SELECT kind, key FROM odd))
+SELECT o.kind, o.key, any_value(o.n_rows) AS n_rows, count(k.key) AS n_matches,
+       CASE WHEN count(k.key) = 1 THEN min(k.key) END AS repaired
+FROM odd o JOIN plain q ON q.kind = o.kind AND q.key = o.key
+LEFT JOIN (SELECT plain.* FROM plain JOIN known USING (kind, key)) k ON k.kind = o.kind AND k.p = q.p
+GROUP BY o.kind, o.key"""
+
 LATE_ARRIVALS_BY_SOURCE = r"""
 WITH d AS (SELECT source, (epoch_us(loaded_at) - epoch_us(screened_at)) / 86400000000.0 AS delay FROM drug_response)
 SELECT source, count(*) AS n_rows, count(*) FILTER (WHERE delay > 90) AS n_late,

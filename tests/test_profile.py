@@ -21,6 +21,8 @@ SQL_CASES = [
     ("drug_coverage", sql.DRUG_COVERAGE, 9),
     ("response_matrix_density", sql.RESPONSE_MATRIX_DENSITY, 9),
     ("measure_correlation", sql.MEASURE_CORRELATION, 9),
+    ("gene_drug_associations", sql.GENE_DRUG_ASSOCIATIONS, 6),
+    ("repair_response_keys", sql.REPAIR_RESPONSE_KEYS, 9),
     ("late_arrivals_by_source", sql.LATE_ARRIVALS_BY_SOURCE, 9),
     ("validate_response_rows", sql.VALIDATE_RESPONSE_ROWS, 9),
     ("clean_drug_descriptors", sql.CLEAN_DRUG_DESCRIPTORS, 9),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairlab.functions.labels import run_name
+from pairlab.operators import cell_types as ct
 from pairlab.operators import cohort as co
 from pairlab.operators import models
 from pairlab.operators import pairs as pr
@@ -30,7 +31,7 @@ from pairlab.operators import splits as sp
 from pairlab.operators.features import descriptor_columns, feature_names, gene_columns
 from pairlab.plans import build as b
 from pairlab.session import materialize, new_work_dir
-from pairlab.sources.tables import load_inputs
+from pairlab.sources.tables import load_inputs, read_table
 
 TOP_N = 6
 K = 5
@@ -131,6 +132,26 @@ def cross_validate_classifier(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def infer_missing_types(spark: SparkSession, root: str) -> DataFrame:
+    """The most probable cancer type of every screened cell that has expression
+    but no type.  Every type's probability is stored for each of these cells,
+    and so are the scores of a trial model on cells it did not learn from."""
+    rnaseq, work = read_table(spark, root, "cell_rnaseq"), new_work_dir(spark, "missing-types")
+    cells = materialize(ct.typed_cells(rnaseq, read_table(spark, root, "cancer_types")), "typed-cells")
+    samples, n_genes = cells.where("n_types = 1"), len(gene_columns(rnaseq))
+    trial = ct.fit_types(samples.where(~ct.held_out()), n_genes)
+    ct.type_scores(trial.best(trial.probabilities(samples.where(ct.held_out())))).write.parquet(f"{work}/scores")
+
+    model = ct.fit_types(samples, n_genes)
+    screened = read_table(spark, root, "drug_response").groupBy("cell").agg(F.count(F.lit(1)).alias("n_rows"))
+    wanted = cells.where("n_types = 0").select("cell", "ge").join(screened, "cell")
+    found = materialize(model.probabilities(wanted).drop("ge"), "type-probabilities")
+    names = F.array(*[F.lit(t) for t in model.types])
+    found.select("cell", F.inline(F.arrays_zip(names.alias("cancer_type"), F.col("probabilities").alias("probability")))).toDF(
+        "cell", "cancer_type", "probability").write.parquet(f"{work}/probabilities")
+    return model.best(found).select("cell", "n_rows", "predicted_type", "probability")
+
+
 def run_cv_experiment(spark: SparkSession, root: str, model_name: str = "lgb_reg") -> DataFrame:
     """The training job for a named model over five folds: scale, fit per
     fold, predict, score, and store histories, predictions (by fold and

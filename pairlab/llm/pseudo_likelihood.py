@@ -251,7 +251,7 @@ def _train_round(encoded: DataFrame, network: Network, passes: int, tasks: int)
     changes = encoded.select("ids", "sizes").mapInArrow(train, schema)
     for keys in (("part", "at", "bundle"), ("part", "at")):
         changes = changes.groupBy(*keys).applyInPandas(add_up, schema)
-    for r in changes.toLocalIterator():
+    for r in changes.collect():  # no more than the network itself
         w, s = network.weights[r["part"]], network.sums[r["part"]]
         change = np.frombuffer(r["change"], dtype=np.float32).reshape(-1, w.shape[1] + 2)
         mean = change[:, :-1] / np.maximum(change[:, -1:], 1e-30)

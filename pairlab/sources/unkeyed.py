@@ -32,11 +32,13 @@ def read_training_rows(spark: SparkSession, features: str, labels: str, schema:
     """Features (Parquet, one column each) and labels (comma-separated text
     with a header), put together by position: row_id, the labels, ``ge`` and ``dd``.
 
-    Tables of different lengths are an error.
+    Tables of different lengths are an error.  Both sides are sorted by
+    position: compressed files can look small enough to broadcast when their
+    rows are not.
     """
     x, y = spark.read.parquet(features), spark.read.options(**CSV_OPTIONS).schema(schema).csv(labels)
     if (n := x.count()) != (m := y.count()):
         raise ValueError(f"{n} rows of features, but {m} of labels")
     side = lambda own: F.array(*[F.col(f"`{c}`") for c in x.columns if c.startswith(CELL_PREFIX) == own])
     vectors = with_row_ids(x).select("row_id", side(True).alias("ge"), side(False).alias("dd"))
-    return with_row_ids(y, split_files=False).join(vectors, "row_id").select("row_id", *y.columns, "ge", "dd")
+    return with_row_ids(y, split_files=False).join(vectors.hint("merge"), "row_id").select("row_id", *y.columns, "ge", "dd")

@@ -24,3 +24,14 @@ def test_rows_belong_together_by_position(spark, tmp_path):
     assert found.where(F.col("row_id") == 6).count() == 1
     with pytest.raises(ValueError):
         read_training_rows(spark, str(tmp_path / "x"), str(tmp_path / "short"))
+
+
+def test_rows_are_not_broadcast(spark, tmp_path):
+    table = spark.range(50).selectExpr("id * 0.5D AS GE_A", "id * 0.1D AS B", "id * 1.0D AS auc", "'c' AS cell", "'d' AS drug")
+    table.select("GE_A", "B").coalesce(1).write.parquet(str(tmp_path / "x"))
+    table.select("auc", "cell", "drug").coalesce(1).write.options(**CSV_OPTIONS).csv(str(tmp_path / "y"))
+    found = read_training_rows(spark, str(tmp_path / "x"), str(tmp_path / "y"))
+    assert found.count() == 50
+    # One broadcast a side tells where each file starts; the rows themselves are sorted and merged.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan

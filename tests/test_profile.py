@@ -155,3 +155,12 @@ def test_scaler_fit_on_train_query(spark, sf0001):
         assert _close((r.n, r.center, r.scale), want[(r.fold, r.feature)]), r
         assert _close((r.center_all, r.scale_all), whole[r.feature]), r
     table.unpersist()
+
+
+def test_exported_lines_are_put_together_once(spark, sf0001):
+    lines = q.export_training_text(spark, sf0001)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert "format_string" not in plan and "Join" not in plan
+    values = [1e300, -2.5e-120, 1e6, 999999.5, 0.0001, 120000.0, 0.0]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", format_g(F.col("v")).alias("g")).collect()
+    assert [r.g for r in got] == ["%g" % r.v for r in got]

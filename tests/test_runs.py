@@ -198,3 +198,17 @@ def test_custom_rates(spark, sf0001):
     assert rate[1] == (pytest.approx(7.75e-4), pytest.approx(6.17635e-4, abs=1e-9))
     assert [rate[e][0] for e in (2, 4)] == pytest.approx([3.25e-4, 1e-4])
     assert all(rate[r.epoch] == (r.end_lr, r.mean_lr) for r in rows)
+
+
+def test_align_runs_joins_whole_curves(spark):
+    # Made-up logs: lengths differ, one epoch has two values, one value is null, and fold 1 has one run only.
+    logs = {("a", 0): [(1, 0.5), (2, 0.4), (2, 0.3), (3, None)], ("b", 0): [(2, 0.9), (4, 0.8)], ("b", 1): [(1, 0.7)]}
+    history = spark.createDataFrame([(r, f, e, v) for (r, f), log in logs.items() for e, v in log], "run_id string, fold int, epoch int, val_loss double")
+    pairs = spark.createDataFrame([("a", "b"), ("a", "unlogged")], "baseline_run string, candidate_run string")
+    out = hi.align_runs(history, pairs)
+    want = [("a", "b", 0, 1, 0.5, None), ("a", "b", 0, 2, 0.4, 0.9), ("a", "b", 0, 2, 0.3, 0.9), ("a", "b", 0, 3, None, None),
+            ("a", "b", 0, 4, None, 0.8), ("a", "b", 1, 1, None, 0.7),
+            ("a", "unlogged", 0, 1, 0.5, None), ("a", "unlogged", 0, 2, 0.4, None), ("a", "unlogged", 0, 2, 0.3, None), ("a", "unlogged", 0, 3, None, None)]
+    assert sorted(map(repr, map(tuple, out.collect()))) == sorted(map(repr, want))
+    joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join FullOuter" in line]
+    assert len(joins) == 1 and "epoch" not in joins[0]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pairlab.operators import splits as sp
 from pairlab.plans import queries_split as q
 from pairlab.plans import reference_sql_split as sql
+from pairlab.sources import writers
 from tests.helpers import assert_same
 
 
@@ -108,6 +109,29 @@ def test_wide_round_trip(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted((r.fold, r.row_id) for r in folds.collect())
 
 
+@pytest.mark.parametrize("block", [4, 1 << 16])
+def test_wide_files_of_every_scheme(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(sp, "ID_BLOCK", block)
+    table = ids(spark, 33).select("row_id")
+    plan = sp.split_plan(table, ks=(1, 5))
+    files = []
+    monkeypatch.setattr(writers, "write_wide_ids", lambda wide, path, padded: files.append((path.rsplit("/", 1)[1], wide.orderBy("pos").collect(), padded)))
+    writers.write_wide_schemes(plan, table, str(tmp_path / "ids"), (1, 5))
+    te = {r.row_id for r in plan.where("role = 'te'").collect()}
+    for (name, wide, padded), (k, role) in zip(files, [(1, "tr"), (1, "vl"), (5, "tr"), (5, "vl")], strict=True):
+        assert name == f"{k}fold_{role}_id" and [r.pos for r in wide] == list(range(len(wide)))
+        for fold in range(k):
+            vl = {r.row_id for r in plan.where(f"role = 'vl' and k = {k} and fold = {fold}").collect()}
+            want = sorted(vl if role == "vl" else set(range(33)) - te - vl)
+            assert [r[f"f{fold}"] for r in wide] == want + [None] * (len(wide) - len(want)) and padded[fold] == (len(want) < len(wide))
+
+
+def test_wide_layout_moves_ids_in_blocks(spark):
+    wide = sp.folds_to_wide(ids(spark, 1000).selectExpr("row_id", "int(row_id % 5) AS fold"), 5)
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" in plan and "pivotfirst" not in plan
+
+
 SQL_CASES = [
     ("kfold_split", sql.KFOLD_SPLIT),
     ("folds_to_wide", sql.FOLDS_TO_WIDE),

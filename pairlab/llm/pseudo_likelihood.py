@@ -51,26 +51,29 @@ def encode(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = WordEncoder(tokenizer), TaskContext.get().partitionId()
-        keys, ids, held = [], [], 0
+        keys, ids, sizes, held = [], [], [], 0
 
         def close() -> pa.RecordBatch:
-            flat = np.concatenate(ids).astype(np.int32)
+            flat, counts = np.concatenate(ids).astype(np.int32), np.concatenate(sizes)
             return pa.RecordBatch.from_arrays(
-                [pa.array([number % rounds], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), pa.concat_arrays(keys)),
-                 pa.array([list(map(len, ids))], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat))],
+                [pa.array([number % rounds], pa.int32()), pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), pa.concat_arrays(keys)),
+                 pa.ListArray.from_arrays(pa.array([0, len(counts)], pa.int32()), pa.array(counts)), pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), pa.array(flat))],
                 names=["round", "keys", "sizes", "ids"])
 
         for batch in batches:
             for first in range(0, len(batch), LEARN_TEXTS):
-                own = [t or "" for t in batch.column(1).slice(first, LEARN_TEXTS).to_pylist()]
-                encoder.learn(own)
-                for k, value in enumerate(own):
-                    keys.append(batch.column(0).slice(first + k, 1))
-                    ids.append(encoder(value))
-                    held += len(ids[-1])
+                found, lengths = encoder.encode_all(batch.column(1).slice(first, LEARN_TEXTS))
+                ends, done = np.append(0, np.cumsum(lengths)), 0
+                while done < len(lengths):
+                    # A slice closes with the text that fills it.
+                    upto = min(int(np.searchsorted(ends, ends[done] + SLICE_TOKENS - held)), len(lengths))
+                    keys.append(batch.column(0).slice(first + done, upto - done))
+                    ids.append(found[ends[done]:ends[upto]])
+                    sizes.append(lengths[done:upto])
+                    held, done = held + len(ids[-1]), upto
                     if held >= SLICE_TOKENS:
                         yield close()
-                        keys, ids, held, number = [], [], 0, number + 1
+                        keys, ids, sizes, held, number = [], [], [], 0, number + 1
         if keys:
             yield close()
 
@@ -98,11 +101,11 @@ def token_totals(encoded: DataFrame, vocabulary: int) -> np.ndarray:
 def class_starts(counts: np.ndarray) -> np.ndarray:
     """Where classes start and end among falling ``counts``: of about the same sum of square roots, and of bounded size.
 
-    Tokens that never occur have larger classes of their own, which cost little until a foreign text holds one.
+    Tokens that never occur are one class, whatever its size.
     """
     used = int(np.count_nonzero(counts))
     if used < len(counts):
-        return np.concatenate((class_starts(counts[:used])[:-1] if used else [], np.arange(used, len(counts), 4 * MOST_IN_CLASS), [len(counts)])).astype(np.int64)
+        return np.append(class_starts(counts[:used]) if used else 0, len(counts))
     mass = np.cumsum(np.sqrt(counts))
     classes = max(int(np.sqrt(used) / 3), 1)  # balances the sum over classes with the sum within one
     share = np.minimum((mass / mass[-1] * classes).astype(np.int64), classes - 1)
@@ -136,7 +139,8 @@ class Network:
 
     Inside, tokens are numbered by falling frequency. Every row of weights has
     the sum of its squared slopes in ``sums``, which sets its step size.
-    Before any training each token has its share of the corpus.
+    Before any training each token has its share of the corpus. Those that
+    never occur cannot be told apart, so they share their class evenly.
     """
 
     def __init__(self, counts: np.ndarray, seed: int = 5):
@@ -144,6 +148,7 @@ class Network:
         order = np.argsort(-counts, kind="stable")
         self.rank = np.empty(size, dtype=np.int64)
         self.rank[order] = np.arange(size)
+        self.used = int(np.count_nonzero(counts))
         self.edge = size  # beside the first and the last token
         self.starts = class_starts(counts[order])
         self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
@@ -185,7 +190,8 @@ class Network:
         ends = np.searchsorted(wanted, self.starts)
         for k in np.flatnonzero(np.diff(ends)):
             a, b, low, high = ends[k], ends[k + 1], self.starts[k], self.starts[k + 1]
-            if high - low == 1:
+            if high - low == 1 or low >= self.used:
+                found[a:b] -= np.log(high - low)
                 continue
             logs, out = _softmax(seen[a:b] @ tokens[low:high].T, wanted[a:b] - low, learn)
             found[a:b] += logs

@@ -251,6 +251,25 @@ def test_words_in_order_are_likelier(spark, none):
     assert pseudo_likelihood.pseudo_likelihood(empty, pseudo_likelihood.fit(empty, path)).count() == 0
 
 
+def test_texts_encoded_together_equal_texts_encoded_alone():
+    path, whole = tokenizer("word_bpe_49k.json")
+    texts = ["The cat  sat.\nThe cat", None, "", " ", "the (cat) na\u00efve 3.14 \U0001f600", "\n\nsat."]
+    encoder = packing.WordEncoder(path)
+    for _ in range(2):
+        ids, sizes = encoder.encode_all(pa.array(texts))
+        alone = [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert sizes.tolist() == list(map(len, alone)) and ids.tolist() == sum(alone, [])
+
+
+def test_chances_of_all_tokens_add_up_to_one():
+    counts = np.array([0, 50, 7, 0, 30, 0, 3])
+    network = pseudo_likelihood.Network(counts)
+    for _ in range(20):
+        network.token_logs(np.repeat(np.arange(7), counts), np.array([counts.sum()]), learn=True)
+    chances = [np.exp(network.token_logs(np.array([1, 2, k, 4, 1]), np.array([5]))[2]) for k in range(7)]
+    assert abs(sum(chances) - 1) < 1e-5 and chances[0] == chances[3] == chances[5] > 0
+
+
 def test_a_word_depends_on_words_further_away(spark):
     draw = random.Random(2)
     pairs = [("red", "fire"), ("blue", "water"), ("green", "grass"), ("white", "snow")]
